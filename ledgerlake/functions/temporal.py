@@ -94,9 +94,7 @@ def latest_per_day(
     aggregation folds overlapping versions before the shuffle.
     """
     days = expand_days(versions.select(key, start, end, *columns), start, end, lo, hi, day, open_end)
-    picked = days.groupBy(key, day).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(start)).alias("_v")
-    )
+    picked = days.groupBy(key, day).agg(F.max(F.struct(F.col(start), *[F.col(c) for c in columns])).alias("_v"))
     return picked.select(key, day, *[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
@@ -128,8 +126,10 @@ def attach_valid_version(
         *[F.col(c).alias(f"_a_{c}") for c in columns],
     )
     matched = pairs.join(v, (F.col("_k") == F.col("_vk")) & (F.col("_vs") <= F.col("_d")) & (F.col("_d") <= F.col("_ve")))
+    # The latest start wins; versions sharing a start are ordered by their
+    # attributes, so the choice never depends on how rows were split.
     resolved = matched.groupBy("_k", "_d").agg(
-        F.max_by(F.struct(*[F.col(f"_a_{c}") for c in columns]), F.col("_vs")).alias("_v")
+        F.max(F.struct(F.col("_vs"), *[F.col(f"_a_{c}") for c in columns])).alias("_v")
     ).select("_k", "_d", *[F.col(f"_v._a_{c}").alias(prefix + c) for c in columns])
     out = facts.join(resolved, (facts[fact_key] == resolved["_k"]) & (facts[at] == resolved["_d"]), "left")
     return out.drop("_k", "_d")

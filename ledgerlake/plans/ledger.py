@@ -211,8 +211,15 @@ def daily_balances(
     sign = side_sign("char_type")
     is_seed = F.col("_is_seed") == 1
     is_null = F.when(is_seed, F.col("_mv").isNull()).otherwise(sign.isNull())
-    contrib = F.when(is_seed, F.coalesce("_mv", zero)).otherwise(F.coalesce(sign * F.col("_mv"), zero))
-    contrib_rub = F.when(is_seed, F.coalesce("_mv_rub", zero)).otherwise(F.coalesce(sign * F.col("_mv_rub"), zero))
+    # Movements stay money-typed: multiplying a wide decimal by the sign would
+    # exceed 38 digits and make Spark drop decimal places.
+    mv, mv_rub = F.col("_mv").cast(MONEY), F.col("_mv_rub").cast(MONEY)
+
+    def signed(v: F.Column) -> F.Column:
+        return F.coalesce(F.when(sign == 1, v).when(sign == -1, -v), zero)
+
+    contrib = F.when(is_seed, F.coalesce(mv, zero)).otherwise(signed(mv))
+    contrib_rub = F.when(is_seed, F.coalesce(mv_rub, zero)).otherwise(signed(mv_rub))
     by_account = Window.partitionBy("account_rk").orderBy("on_date")
     staged = merged.select(
         "account_rk",
