@@ -73,7 +73,8 @@ def expand_days(
     """
     first = F.greatest(F.col(start), lit_date(lo))
     last = F.least(end_of(end, open_end), lit_date(hi))
-    clipped = valid_during(versions, lo, hi, start, end, open_end)
+    # A version whose end precedes its start is never valid; sequence() would count down.
+    clipped = valid_during(versions, lo, hi, start, end, open_end).filter(first <= last)
     return clipped.withColumn(day, F.explode(F.sequence(first, last)))
 
 

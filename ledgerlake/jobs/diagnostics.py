@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.codes import is_rouble, ledger_account, normalize_currency_code
+from ledgerlake.functions.codes import is_rouble, ledger_account
 from ledgerlake.functions.temporal import attach_valid_version, lit_date, valid_at, valid_during
 from ledgerlake.jobs.inputs import PERIOD_END, PERIOD_START, SNAPSHOT_DATE, Feeds
 from ledgerlake.operators import quality as Q
@@ -162,12 +162,6 @@ def missing_rate_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return wanted.join(have, ["currency_rk", "on_date"], "left_anti")
 
 
-def normalized_rate_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw numeric currency codes of the rate feed in canonical text."""
-    rates = Feeds(spark, source_dir).raw("md_exchange_rate_d")
-    return rates.select("feed_row", "currency_rk", normalize_currency_code("code_iso_num").alias("code_iso_num"))
-
-
 def feed_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the rows of each keyed feed break its declared key, before any deduplication."""
     f = Feeds(spark, source_dir)

@@ -8,3 +8,4 @@ SELECT a.account_rk, a.data_actual_date AS first_from, b.data_actual_date AS sec
        CAST(least(a.data_actual_end_date, b.data_actual_end_date) - b.data_actual_date + 1 AS INTEGER) AS overlap_days
 FROM acc a JOIN acc b ON a.account_rk = b.account_rk AND a.data_actual_date < b.data_actual_date
  AND b.data_actual_date <= a.data_actual_end_date
+ AND a.data_actual_date <= a.data_actual_end_date AND b.data_actual_date <= b.data_actual_end_date

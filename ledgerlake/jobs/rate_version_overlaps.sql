@@ -9,3 +9,4 @@ SELECT a.currency_rk, a.data_actual_date AS first_from, b.data_actual_date AS se
        CAST(least(a.data_actual_end_date, b.data_actual_end_date) - b.data_actual_date + 1 AS INTEGER) AS overlap_days
 FROM r a JOIN r b ON a.currency_rk = b.currency_rk AND a.data_actual_date < b.data_actual_date
  AND b.data_actual_date <= a.data_actual_end_date
+ AND a.data_actual_date <= a.data_actual_end_date AND b.data_actual_date <= b.data_actual_end_date

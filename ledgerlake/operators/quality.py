@@ -60,13 +60,13 @@ def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str, carry
     on or before its end is found with one running count over the merged
     start and end events; the pairs are then generated from those position
     ranges. Only overlapping pairs are ever produced. Versions with a null
-    end are left out. A key has at most one version per start day, so a
+    end, or an end before their start, hold no day and are left out. A key has at most one version per start day, so a
     per-key window is bounded by the calendar.
 
     Returns ``key, first_from, second_from, first_to, second_to`` plus
     ``first_<c>``/``second_<c>`` for each ``carry`` column.
     """
-    v = versions.filter(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
+    v = versions.filter(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))).select(
         F.col(key).alias("_k"), F.col(start).alias("_s"), F.col(end).alias("_e"), *[F.col(c) for c in carry]
     )
     by_start = Window.partitionBy("_k").orderBy("_s")

@@ -167,8 +167,10 @@ def daily_balances(
     )
     first = F.greatest(F.col("data_actual_date"), lit_date(s))
     last = F.least(end_of("data_actual_end_date", False), lit_date(e))
+    # A version whose end precedes its start is never valid; sequence() would count down.
     version_days = (
-        versions.repartition("account_rk")
+        versions.filter(first <= last)
+        .repartition("account_rk")
         .select(
             "account_rk",
             F.explode(F.sequence(first, last)).alias("on_date"),
