@@ -110,6 +110,7 @@ def attach_valid_version(
     columns: Sequence[str],
     open_end: bool = False,
     prefix: str = "",
+    facts_unique: bool = False,
 ) -> DataFrame:
     """Left-join to each fact the attributes of the version valid on its date.
 
@@ -118,14 +119,26 @@ def attach_valid_version(
     with a residual date condition), the latest start is kept, and the
     result is equi-joined back. Facts with no valid version get nulls.
     Columns are added as ``prefix + name``.
+
+    With ``facts_unique`` (at most one fact per ``(key, date)``, as for
+    aggregated turnover) the facts are range-joined directly and the latest
+    version is picked in a grouping that reuses the join's partitioning by
+    key: one shuffle of the facts instead of three.
     """
-    pairs = facts.select(F.col(fact_key).alias("_k"), F.col(at).alias("_d")).distinct()
     v = versions.select(
         F.col(version_key).alias("_vk"),
         F.col(start).alias("_vs"),
         end_of(end, open_end).alias("_ve"),
         *[F.col(c).alias(f"_a_{c}") for c in columns],
     )
+    if facts_unique:
+        cond = (facts[fact_key] == F.col("_vk")) & (F.col("_vs") <= facts[at]) & (facts[at] <= F.col("_ve"))
+        joined = facts.join(v, cond, "left")
+        picked = joined.groupBy(*[facts[c] for c in facts.columns]).agg(
+            F.max(F.struct(F.col("_vs"), *[F.col(f"_a_{c}") for c in columns])).alias("_v")
+        )
+        return picked.select(*facts.columns, *[F.col(f"_v._a_{c}").alias(prefix + c) for c in columns])
+    pairs = facts.select(F.col(fact_key).alias("_k"), F.col(at).alias("_d")).distinct()
     matched = pairs.join(v, (F.col("_k") == F.col("_vk")) & (F.col("_vs") <= F.col("_d")) & (F.col("_d") <= F.col("_ve")))
     # The latest start wins; versions sharing a start are ordered by their
     # attributes, so the choice never depends on how rows were split.

@@ -122,7 +122,15 @@ def daily_turnover(
         money_sum("credit").alias("credit_amount"), money_sum("debet").alias("debet_amount")
     )
     with_ccy = attach_valid_version(
-        sums, accounts, "account_rk", "on_date", "account_rk", "data_actual_date", "data_actual_end_date", ["currency_rk"]
+        sums,
+        accounts,
+        "account_rk",
+        "on_date",
+        "account_rk",
+        "data_actual_date",
+        "data_actual_end_date",
+        ["currency_rk"],
+        facts_unique=True,
     )
     rated = with_ccy.join(daily_rates(rates, start, end), ["currency_rk", "on_date"], "left")
     return rated.select(
