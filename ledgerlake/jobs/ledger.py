@@ -70,9 +70,11 @@ class MonthEnd:
         seed = stored.filter(F.col("on_date") == lit_date(seed_day))
         turnover = self.warehouse.read(ACCOUNT_TURNOVER)
         df = L.daily_balances(seed, turnover, self.feeds.accounts, lo, hi, include_seed=False)
+        # The plan reads only the slice before ``lo`` and replaces ``lo..hi``;
+        # a dynamic partition overwrite of other slices may read it directly.
         return self.log.run(
             "DM.DM_ACCOUNT_BALANCE_F",
-            lambda: self.warehouse.replace_slices(ACCOUNT_BALANCE, df, _days(lo, hi), reads_target=True),
+            lambda: self.warehouse.replace_slices(ACCOUNT_BALANCE, df, _days(lo, hi)),
         )
 
     def recompute_after_late_postings(self, late_days, end: DateLike) -> None:
@@ -97,6 +99,18 @@ class MonthEnd:
         )
         return self.log.run("DM.DM_F101_ROUND_F", lambda: self.warehouse.replace_slices(F101, df, [lo]))
 
+    def reports(self, report_dates) -> int:
+        """Form 101 for several report dates, computed and stored in one job."""
+        starts = [R.report_period(d)[0] for d in report_dates]
+        df = R.form_101_many(
+            self.feeds.accounts,
+            self.feeds.ledger,
+            self.warehouse.read(ACCOUNT_BALANCE),
+            self.warehouse.read(ACCOUNT_TURNOVER),
+            report_dates,
+        )
+        return self.log.run("DM.DM_F101_ROUND_F", lambda: self.warehouse.replace_slices(F101, df, starts))
+
     def stored(self, spec) -> DataFrame:
         return self.warehouse.read(spec)
 
@@ -163,8 +177,7 @@ def form_101_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     job.seed(SNAPSHOT_DATE)
     job.turnover(PERIOD_START, PERIOD_END)
     job.balances(PERIOD_START, PERIOD_END)
-    for d in QUARTER_REPORT_DATES:
-        job.report(d)
+    job.reports(QUARTER_REPORT_DATES)
     return job.stored(F101).select(*F101_COLUMNS)
 
 

@@ -110,10 +110,13 @@ class Warehouse:
     # -- writers -----------------------------------------------------------
 
     def _writer(self, df: DataFrame, spec: TableSpec):
-        w = df.write.format("parquet")
         if spec.partition_by:
-            w = w.partitionBy(*spec.partition_by)
-        return w
+            # Group each slice into few tasks before writing, so a slice is a
+            # few files rather than one per task; adaptive execution splits a
+            # heavy slice (a busy day) and merges light ones.
+            df = df.hint("rebalance", *spec.partition_by)
+            return df.write.format("parquet").partitionBy(*spec.partition_by)
+        return df.write.format("parquet")
 
     def overwrite(self, spec: TableSpec, df: DataFrame, reads_target: bool = False) -> int:
         """Replace the whole table with ``df``; returns the rows written."""
