@@ -14,6 +14,7 @@ from ledgerlake.plans.ledger import daily_rates, posting_legs
 from ledgerlake.schemas import (
     DEAL_INFO,
     FT_BALANCE_F,
+    FT_POSTING_F,
     MD_ACCOUNT_D,
     MD_EXCHANGE_RATE_D,
     MD_LEDGER_ACCOUNT_S,
@@ -180,6 +181,23 @@ def feed_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def feed_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each ledger feed breaking its stored table's not-null, length and key rules."""
+    f = Feeds(spark, source_dir)
+    specs = [
+        ("ft_balance_f", FT_BALANCE_F),
+        ("ft_posting_f", FT_POSTING_F),
+        ("md_account_d", MD_ACCOUNT_D),
+        ("md_exchange_rate_d", MD_EXCHANGE_RATE_D),
+        ("md_ledger_account_s", MD_LEDGER_ACCOUNT_S),
+    ]
+    out = None
+    for name, spec in specs:
+        part = Q.constraint_violations(f.raw(name), spec, name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def posting_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings delivered more than once, with how many times each occurs."""
     return Q.repeated_rows(Feeds(spark, source_dir).postings)

@@ -47,6 +47,38 @@ def key_violations(df: DataFrame, keys: Sequence[str], table_name: str) -> DataF
     )
 
 
+def constraint_violations(df: DataFrame, spec, table_name: str | None = None) -> DataFrame:
+    """Rows breaking the stored table's declared rules, per rule and column.
+
+    Rules: ``not_null`` for each required column, ``max_length`` for each
+    bounded text column, ``primary_key`` (surplus rows over distinct keys,
+    nulls grouping together). Parquet enforces none of these, so a write
+    that must respect them checks first. One aggregation pass plus one
+    grouped count for the key; every rule appears, with 0 when clean.
+    """
+    name = table_name or spec.name
+    checks = []
+    for c in spec.not_null:
+        checks.append(("not_null", c, F.count_if(F.col(c).isNull())))
+    for c, n in spec.max_lengths.items():
+        checks.append(("max_length", c, F.count_if(F.length(F.col(c)) > n)))
+    rows = F.count(F.lit(1))
+    agg = df.agg(rows.alias("_rows"), *[e.cast("long").alias(f"_c{i}") for i, (_, _, e) in enumerate(checks)])
+    entries = [
+        F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"_c{i}").alias("violations"))
+        for i, (rule, col, _) in enumerate(checks)
+    ]
+    out = agg.select(F.inline(F.array(*entries))) if entries else None
+    if spec.key:
+        kv = key_violations(df, list(spec.key), name).select(
+            F.lit("primary_key").alias("rule"),
+            F.lit(", ".join(spec.key)).alias("column_name"),
+            F.col("surplus_rows").alias("violations"),
+        )
+        out = kv if out is None else out.unionByName(kv)
+    return out.select(F.lit(name).alias("table_name"), "rule", "column_name", F.col("violations").cast("long"))
+
+
 def repeated_rows(df: DataFrame, count_name: str = "occurrences") -> DataFrame:
     """Fully identical rows occurring more than once, with their count (nulls equal)."""
     return duplicate_keys(df, df.columns, count_name)

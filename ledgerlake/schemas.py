@@ -36,6 +36,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     max_lengths: dict[str, int] = field(default_factory=dict)
+    not_null: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -50,6 +51,7 @@ FT_BALANCE_F = TableSpec(
     "ds.ft_balance_f",
     _schema(("on_date", DateType()), ("account_rk", LongType()), ("currency_rk", LongType()), ("balance_out", DoubleType())),
     key=("on_date", "account_rk"),
+    not_null=("on_date", "account_rk"),
 )
 FT_POSTING_F = TableSpec(
     "ds.ft_posting_f",
@@ -60,6 +62,7 @@ FT_POSTING_F = TableSpec(
         ("credit_amount", DoubleType()),
         ("debet_amount", DoubleType()),
     ),
+    not_null=("oper_date", "credit_account_rk", "debet_account_rk"),
 )
 MD_ACCOUNT_D = TableSpec(
     "ds.md_account_d",
@@ -74,6 +77,15 @@ MD_ACCOUNT_D = TableSpec(
     ),
     key=("data_actual_date", "account_rk"),
     max_lengths={"account_number": 20, "char_type": 1, "currency_code": 3},
+    not_null=(
+        "data_actual_date",
+        "data_actual_end_date",
+        "account_rk",
+        "account_number",
+        "char_type",
+        "currency_rk",
+        "currency_code",
+    ),
 )
 MD_CURRENCY_D = TableSpec(
     "ds.md_currency_d",
@@ -98,6 +110,7 @@ MD_EXCHANGE_RATE_D = TableSpec(
     ),
     key=("data_actual_date", "currency_rk"),
     max_lengths={"code_iso_num": 3},
+    not_null=("data_actual_date", "currency_rk"),
 )
 MD_LEDGER_ACCOUNT_S = TableSpec(
     "ds.md_ledger_account_s",
@@ -117,6 +130,7 @@ MD_LEDGER_ACCOUNT_S = TableSpec(
     ),
     key=("ledger_account", "start_date"),
     max_lengths={"chapter": 1, "ledger_account_name": 153, "characteristic": 1},
+    not_null=("ledger_account", "start_date"),
 )
 DEAL_INFO = TableSpec(
     "rd.deal_info",

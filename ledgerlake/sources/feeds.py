@@ -49,6 +49,17 @@ def lower_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Floating-point NaN values turned into nulls; other columns untouched."""
+    cols = []
+    for f in df.schema.fields:
+        if f.dataType.typeName() in ("double", "float"):
+            cols.append(F.when(~F.isnan(F.col(f.name)), F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
 def missing_columns(df: DataFrame, required: Sequence[str]) -> list[str]:
     """Required columns absent from ``df``, matched case-insensitively, in required order."""
     present = {c.lower() for c in df.columns}
