@@ -267,31 +267,49 @@ def daily_balances(
     return seed_out.unionByName(computed)
 
 
-def statement_lines(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+def statement_lines(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, hot_rows: int = 1_000_000, buckets: int = 32
+) -> DataFrame:
     """Every leg of every distinct posting, with the account currency and rouble amount.
 
-    The account version and rate are resolved once per distinct
-    ``(account, day)`` and ``(currency, day)`` and equi-joined back to the legs.
+    One scan yields both legs. The account version is resolved once per
+    distinct ``(account, day)`` and joined back to the legs; an account-day
+    with more than ``hot_rows`` legs is split over ``buckets`` tasks, salted
+    by a hash of the whole posting. Rates are resolved per
+    ``(currency, day)``, a table bounded by currencies times days.
     """
     distinct = distinct_rows(postings)
-    debit = distinct.select(
-        "oper_date",
-        F.col("debet_account_rk").alias("account_rk"),
-        F.lit("D").alias("side"),
-        to_money("debet_amount").alias("amount"),
-    )
-    credit = distinct.select(
-        "oper_date",
-        F.col("credit_account_rk").alias("account_rk"),
-        F.lit("C").alias("side"),
-        to_money("credit_amount").alias("amount"),
+    legs = distinct.select(
+        "*",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("debet_account_rk").alias("account_rk"),
+                    F.lit("D").alias("side"),
+                    to_money("debet_amount").alias("amount"),
+                ),
+                F.struct(
+                    F.col("credit_account_rk").alias("account_rk"),
+                    F.lit("C").alias("side"),
+                    to_money("credit_amount").alias("amount"),
+                ),
+            )
+        ),
     )
-    legs = debit.unionByName(credit)
     with_ccy = attach_valid_version(
-        legs, accounts, "account_rk", "oper_date", "account_rk", "data_actual_date", "data_actual_end_date", ["currency_rk"]
+        legs,
+        accounts,
+        "account_rk",
+        "oper_date",
+        "account_rk",
+        "data_actual_date",
+        "data_actual_end_date",
+        ["currency_rk"],
+        salt_by=[*postings.columns, "side"],
+        hot_rows=hot_rows,
+        buckets=buckets,
     )
     r = rates.filter(F.col("data_actual_end_date").isNotNull())
-    # Rates are resolved per (currency, day) over the days postings use.
     rate_days = attach_valid_version(
         with_ccy.select("currency_rk", "oper_date").distinct(),
         r,
@@ -301,6 +319,7 @@ def statement_lines(postings: DataFrame, accounts: DataFrame, rates: DataFrame)
         "data_actual_date",
         "data_actual_end_date",
         ["reduced_cource"],
+        facts_unique=True,
     )
     out = with_ccy.join(rate_days, ["currency_rk", "oper_date"], "left")
     return out.select(
