@@ -1,4 +1,4 @@
-"""Reference SQL for the standard jobs, for checking them against another engine.
+"""SQL statements of what the standard jobs return, for checking them against another engine.
 
 Each ``<name>.sql`` beside the job modules states, in plain SQL over the
 feed tables registered as views under their own names, what the job of the

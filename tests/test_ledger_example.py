@@ -1,5 +1,7 @@
 """A small ledger worked by hand: seed, turnover, balances and Form 101.
 
+All accounts, numbers, rates and postings here are made up for the test.
+
 Three accounts: 1 is a rouble asset, 2 a dollar liability that opens on
 2018-01-01 (so its 2017-12-31 balance enters at rate 1), 3 a dollar asset
 already open in December. The dollar rate is 50 until 2018-01-01, then 60.

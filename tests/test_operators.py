@@ -1,4 +1,7 @@
-"""Operators checked against brute-force Python on small rows built here, odd rows included."""
+"""Operators checked against brute-force Python on small rows built here, odd rows included.
+
+All rows are made up for the test.
+"""
 
 from __future__ import annotations
 

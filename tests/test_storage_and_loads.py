@@ -1,4 +1,7 @@
-"""Stored-table writes, feed loading and the run log on small rows built here."""
+"""Stored-table writes, feed loading and the run log on small rows built here.
+
+Every account, feed line and amount below is made up for the test.
+"""
 
 from __future__ import annotations
 
