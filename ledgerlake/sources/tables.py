@@ -84,10 +84,18 @@ class Warehouse:
 
     def exists(self, spec: TableSpec) -> bool:
         """Whether the table's folder exists, checked through the Hadoop file system of its path."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(spec))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        try:
+            jvm = self.spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(self.path(spec))
+            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            return bool(fs.exists(path))
+        except Exception:
+            # Sessions without a local JVM handle: let the reader decide.
+            try:
+                self.spark.read.schema(spec.schema).parquet(self.path(spec))
+                return True
+            except AnalysisException:
+                return False
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored table, or an empty frame with its schema when never written."""

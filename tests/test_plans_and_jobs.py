@@ -99,3 +99,33 @@ def test_posting_stream_resumes_without_loss_or_double_loading(spark, feeds, scr
     got = stream.turnover().select(*L.TURNOVER_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert wh.read(ACCOUNT_TURNOVER).count() == want.count()
+
+
+def test_month_close_twice_leaves_the_marts_as_after_one_run(spark, feeds):
+    from ledgerlake.schemas import F101
+
+    job = LJ.MonthEnd(feeds, Warehouse.fresh(spark, "close-twice"))
+
+    def close():
+        job.seed("2017-12-31")
+        job.turnover("2018-01-01", "2018-01-31")
+        job.balances("2018-01-01", "2018-01-31")
+        job.report("2018-02-01")
+        return {spec.name: sorted(map(repr, job.stored(spec).collect())) for spec in (ACCOUNT_TURNOVER, ACCOUNT_BALANCE, F101)}
+
+    first = close()
+    assert close() == first
+    assert all(first.values())
+
+
+def test_ledger_load_job_rerun_gives_the_same_tables(spark):
+    from ledgerlake.jobs import feeds as FJ
+
+    wh = Warehouse.fresh(spark, "load-twice")
+    FJ.run_load_job(spark, data_dir("sf0.001"), FJ.LEDGER_JOB, wh)
+    first = {s.table.name: sorted(map(repr, wh.read(s.table).collect())) for s in FJ.LEDGER_JOB}
+    log = FJ.run_load_job(spark, data_dir("sf0.001"), FJ.LEDGER_JOB, wh)
+    second = {s.table.name: sorted(map(repr, wh.read(s.table).collect())) for s in FJ.LEDGER_JOB}
+    assert first == second
+    statuses = {r.status for r in log.events().collect()}
+    assert statuses == {"STARTED", "SUCCESS"}
