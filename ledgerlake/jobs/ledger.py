@@ -67,9 +67,12 @@ class MonthEnd:
         """Balances of ``[lo, hi]`` seeded with the stored balances of ``lo - 1``."""
         seed_day = as_date(lo) - dt.timedelta(days=1)
         stored = self.warehouse.read(ACCOUNT_BALANCE)
-        seed = stored.filter(F.col("on_date") == lit_date(seed_day))
         turnover = self.warehouse.read(ACCOUNT_TURNOVER)
-        df = L.daily_balances(seed, turnover, self.feeds.accounts, lo, hi, include_seed=False)
+        if as_date(lo) == as_date(hi):
+            df = L.next_balances(stored, turnover, self.feeds.accounts, lo)
+        else:
+            seed = stored.filter(F.col("on_date") == lit_date(seed_day))
+            df = L.daily_balances(seed, turnover, self.feeds.accounts, lo, hi, include_seed=False)
         # The plan reads only the slice before ``lo`` and replaces ``lo..hi``;
         # a dynamic partition overwrite of other slices may read it directly.
         return self.log.run(

@@ -267,6 +267,19 @@ def daily_balances(
     return seed_out.unionByName(computed)
 
 
+def next_balances(previous: DataFrame, turnover: DataFrame, accounts: DataFrame, on_date: DateLike) -> DataFrame:
+    """One day's closing balances from the balances stored for the day before.
+
+    The daily procedure: every account with a version valid on ``on_date``
+    gets ``previous`` (0 when missing or null) moved by that day's turnover
+    under its side rule. Equal to ``daily_balances`` over a one-day range.
+    """
+    d = as_date(on_date)
+    prev_day = d - dt.timedelta(days=1)
+    seed = previous.filter(F.col("on_date") == lit_date(prev_day))
+    return daily_balances(seed, turnover, accounts, d, d, include_seed=False)
+
+
 def statement_lines(
     postings: DataFrame, accounts: DataFrame, rates: DataFrame, hot_rows: int = 1_000_000, buckets: int = 32
 ) -> DataFrame:

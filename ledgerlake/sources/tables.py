@@ -106,6 +106,11 @@ class Warehouse:
                 pass
         return self.spark.createDataFrame([], spec.schema).select(*spec.columns)
 
+    def create(self, spec: TableSpec) -> None:
+        """Declare an empty table with the spec's columns, unless it already exists."""
+        if not self.exists(spec):
+            self._writer(self.spark.createDataFrame([], spec.schema), spec).mode("overwrite").save(self.path(spec))
+
     def save_report(self, name: str, df: DataFrame) -> str:
         """Store a diagnostic result under ``root/reports/name`` for people and tests to read."""
         path = f"{self.root}/reports/{name}"
