@@ -145,6 +145,7 @@ def unknown_account_postings(spark: SparkSession, source_dir: str) -> DataFrame:
         "data_actual_date",
         "data_actual_end_date",
         ["_hit"],
+        facts_unique=True,
     ).filter(F.col("_hit").isNull())
     known = f.accounts.select("account_rk").distinct().withColumn("known_account", F.lit(True))
     return flagged.join(known, "account_rk", "left").select(

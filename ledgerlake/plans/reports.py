@@ -164,6 +164,7 @@ def ledger_daily_balances(balances: DataFrame, accounts: DataFrame, lo: DateLike
         "data_actual_date",
         "data_actual_end_date",
         ["account_number", "char_type"],
+        facts_unique=True,
     )
     return enriched.groupBy(
         ledger_account("account_number").alias("ledger_account"), F.col("char_type").alias("characteristic"), "on_date"
@@ -200,7 +201,15 @@ def currency_daily_turnover(turnover: DataFrame, accounts: DataFrame, lo: DateLi
     zero = _zero()
     t = turnover.filter(F.col("on_date").between(lit_date(lo), lit_date(hi)))
     enriched = attach_valid_version(
-        t, accounts, "account_rk", "on_date", "account_rk", "data_actual_date", "data_actual_end_date", ["currency_rk"]
+        t,
+        accounts,
+        "account_rk",
+        "on_date",
+        "account_rk",
+        "data_actual_date",
+        "data_actual_end_date",
+        ["currency_rk"],
+        facts_unique=True,
     )
     return enriched.groupBy("on_date", "currency_rk").agg(
         F.count(F.lit(1)).alias("accounts"),
