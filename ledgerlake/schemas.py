@@ -261,6 +261,7 @@ RD_ACCOUNT_BALANCE = TableSpec(
         ("account_in_sum", DoubleType()),
         ("account_out_sum", DoubleType()),
     ),
+    partition_by=("effective_date",),
 )
 CLIENT = TableSpec(
     "dm.client",
