@@ -128,3 +128,43 @@ def test_report_round_trip_is_exact(spark, wh):
     assert back.line_no == 1 and back.a == 0 and str(back.b) == "123456789012345.12345678" and back.c is None
     with pytest.raises(MissingColumnsError):
         import_report(spark, path, spark.sql("SELECT 1 AS missing").schema)
+
+
+def test_last_delivery_survives_many_file_splits(spark, wh, scratch):
+    """A key delivered early and again late in one file keeps the late row even when the scan splits the file."""
+    path = str(scratch / "split_feed")
+    header = "DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;ACCOUNT_RK;ACCOUNT_NUMBER;CHAR_TYPE;CURRENCY_RK;CURRENCY_CODE"
+    body = [f"2018-01-01;2018-12-31;{i};n{i};А;30;643" for i in range(2000)]
+    body.append("2018-01-01;2018-12-31;7;late;П;30;643")
+    text = "\n".join([header, *body]) + "\n"
+    import os
+
+    os.makedirs(path, exist_ok=True)
+    with open(os.path.join(path, "feed.csv"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        feed = read_feed(spark, path)
+        assert feed.rdd.getNumPartitions() > 5
+        load_feed(wh, RunLog(wh), FJ.ACCOUNT_FEED, feed)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {r.account_rk: r for r in wh.read(MD_ACCOUNT_D).collect()}
+    assert len(got) == 2000
+    assert got[7].account_number == "late" and got[7].char_type == "П"
+
+
+def test_latin1_feed_decodes(spark, wh, scratch):
+    path = str(scratch / "latin1_feed")
+    import os
+
+    os.makedirs(path, exist_ok=True)
+    # A made-up rate line whose code field carries a Latin-1 character.
+    with open(os.path.join(path, "rates.csv"), "wb") as fh:
+        fh.write("DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_RK;REDUCED_COURCE;CODE_ISO_NUM\n".encode("latin-1"))
+        fh.write("2018-01-01;2018-01-31;35;57.5;é\n".encode("latin-1"))
+    feed = read_feed(spark, path, encoding="ISO-8859-1")
+    rows = feed.collect()
+    assert rows[0]["code_iso_num"] == "é"
+    assert rows[0]["reduced_cource"] == "57.5"
