@@ -50,7 +50,8 @@ def account_ledger_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
     names = chart.groupBy(F.col("ledger_account").cast("string").alias("ledger_account")).agg(
         F.max_by(F.struct("chapter", "ledger_account_name"), "start_date").alias("_c")
     )
-    return with_ledger.join(names, "ledger_account", "left").select(
+    # One chart row per five-digit ledger account (at most 100,000 rows): broadcast.
+    return with_ledger.join(F.broadcast(names), "ledger_account", "left").select(
         "account_rk", "ledger_account", F.col("_c.chapter").alias("chapter"), F.col("_c.ledger_account_name").alias("ledger_account_name")
     )
 

@@ -132,7 +132,9 @@ def daily_turnover(
         ["currency_rk"],
         facts_unique=True,
     )
-    rated = with_ccy.join(daily_rates(rates, start, end), ["currency_rk", "on_date"], "left")
+    # Daily rates hold one row per currency and day of the period; currencies
+    # are bounded by the three-digit ISO codes, so the table is broadcast.
+    rated = with_ccy.join(F.broadcast(daily_rates(rates, start, end)), ["currency_rk", "on_date"], "left")
     return rated.select(
         "on_date",
         "account_rk",

@@ -85,7 +85,9 @@ def form_101(
         tuples.join(opening, "account_rk", "left")
         .join(moves, "account_rk", "left")
         .join(closing, "account_rk", "left")
-        .join(chapters, "ledger_account", "left")
+        # One chart row per five-digit ledger account: at most 100,000 rows,
+        # so it is broadcast and a busy ledger account never lands in one task.
+        .join(F.broadcast(chapters), "ledger_account", "left")
     )
     aggs = []
     for m in F101_MEASURES:
