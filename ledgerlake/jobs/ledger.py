@@ -240,6 +240,14 @@ def currency_daily_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.currency_daily_turnover(_turnover_mem(f), f.accounts, PERIOD_START, PERIOD_END)
 
 
+def account_trial_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-account opening, movements and closing for the first quarter of 2018."""
+    f = Feeds(spark, source_dir)
+    turnover = _turnover_mem(f)
+    bal = _balances_mem(f, turnover)
+    return R.account_trial_balance(bal, turnover, f.accounts, PERIOD_START, PERIOD_END)
+
+
 def trial_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Internal consistency of the quarter's Form 101 rows."""
     f = Feeds(spark, source_dir)

@@ -118,6 +118,47 @@ def form_101_many(
     return out
 
 
+def account_trial_balance(
+    balances: DataFrame, turnover: DataFrame, accounts: DataFrame, lo: DateLike, hi: DateLike
+) -> DataFrame:
+    """Per account in force during ``[lo, hi]``: opening, debit, credit and closing.
+
+    Opening is the balance on ``lo - 1``, closing the balance on ``hi``,
+    movements the sums of daily turnover over the period, each in account
+    currency and in roubles; missing values are 0 and an opening or
+    closing stays null only where the stored balance itself is null.
+    Every per-account input is unique per account, so the joins are
+    one-to-one on ``account_rk``.
+    """
+    lo_d, hi_d = as_date(lo), as_date(hi)
+    zero = _zero()
+    active = valid_during(accounts, lo_d, hi_d, "data_actual_date", "data_actual_end_date").select("account_rk").distinct()
+    opening = balances.filter(F.col("on_date") == lit_date(lo_d - dt.timedelta(days=1))).select(
+        "account_rk", F.col("balance_out").alias("balance_in"), F.col("balance_out_rub").alias("balance_in_rub")
+    )
+    closing = balances.filter(F.col("on_date") == lit_date(hi_d)).select("account_rk", "balance_out", "balance_out_rub")
+    moves = (
+        turnover.filter(F.col("on_date").between(lit_date(lo_d), lit_date(hi_d)))
+        .groupBy("account_rk")
+        .agg(
+            F.sum(F.coalesce("debet_amount", zero)).alias("turn_deb"),
+            F.sum(F.coalesce("debet_amount_rub", zero)).alias("turn_deb_rub"),
+            F.sum(F.coalesce("credit_amount", zero)).alias("turn_cre"),
+            F.sum(F.coalesce("credit_amount_rub", zero)).alias("turn_cre_rub"),
+        )
+    )
+    joined = active.join(opening, "account_rk", "left").join(moves, "account_rk", "left").join(closing, "account_rk", "left")
+    wide = "decimal(38,8)"
+    return joined.select(
+        "account_rk",
+        F.col("balance_in").cast(MONEY).alias("balance_in"),
+        F.col("balance_in_rub").cast(MONEY).alias("balance_in_rub"),
+        *[F.coalesce(F.col(c), zero).cast(wide).alias(c) for c in ("turn_deb", "turn_deb_rub", "turn_cre", "turn_cre_rub")],
+        F.col("balance_out").cast(MONEY).alias("balance_out"),
+        F.col("balance_out_rub").cast(MONEY).alias("balance_out_rub"),
+    )
+
+
 def trial_balance_check(report: DataFrame) -> DataFrame:
     """Failed consistency checks of Form 101 rows.
 

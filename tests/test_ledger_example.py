@@ -148,3 +148,15 @@ def test_balance_restarts_after_gap_and_unknown_side(spark):
     assert b[(2, D(2018, 1, 2))][0] == n(3)
     assert b[(2, D(2018, 1, 3))][0] == n(6)
     assert b[(2, D(2018, 1, 4))][0] == n(3)
+
+
+def test_account_trial_balance_matches_hand_worked_values(example):
+    rows = R.account_trial_balance(
+        example["balances"], example["turnover"], example["accounts"], "2018-01-01", "2018-01-31"
+    ).collect()
+    got = {r.account_rk: r for r in rows}
+    assert set(got) == {1, 2, 3}
+    a1, a2, a3 = got[1], got[2], got[3]
+    assert (a1.balance_in, a1.turn_deb, a1.turn_cre, a1.balance_out) == (1000, 100, 0, 1100)
+    assert (a2.balance_in_rub, a2.turn_deb_rub, a2.turn_cre_rub, a2.balance_out_rub) == (10, 60, 100, 50)
+    assert (a3.balance_in, a3.turn_cre, a3.balance_out, a3.balance_out_rub) == (4, 1, 3, 140)
