@@ -133,66 +133,91 @@ def _balances_mem(feeds: Feeds, turnover: DataFrame, lo: DateLike = PERIOD_START
 
 
 # -- stored marts ------------------------------------------------------------
+#
+# Every job takes the business dates as keyword arguments; the defaults are
+# the bundled feeds' calendar (snapshot 2017-12-31, first quarter of 2018).
 
 
-def opening_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seed the balance mart from the 2017-12-31 snapshot, with rouble values."""
+def _after(day: DateLike) -> dt.date:
+    return as_date(day) + dt.timedelta(days=1)
+
+
+def opening_balances(spark: SparkSession, source_dir: str, snapshot_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
+    """Seed the balance mart from the snapshot (2017-12-31 by default), with rouble values."""
     job = _month_end(spark, source_dir, "opening-balances")
-    job.seed(SNAPSHOT_DATE)
+    job.seed(snapshot_date)
     return job.stored(ACCOUNT_BALANCE).select(*L.BALANCE_COLUMNS)
 
 
-def daily_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store daily turnover for the first quarter of 2018, one slice per day."""
+def daily_turnover(
+    spark: SparkSession, source_dir: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """Store daily turnover for a period (the first quarter of 2018 by default), one slice per day."""
     job = _month_end(spark, source_dir, "daily-turnover")
-    job.turnover(PERIOD_START, PERIOD_END)
+    job.turnover(start, end)
     return job.stored(ACCOUNT_TURNOVER).select(*L.TURNOVER_COLUMNS)
 
 
-def daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seed, turnover and closing balances for the first quarter of 2018, stored."""
+def daily_balances(
+    spark: SparkSession, source_dir: str, snapshot_date: DateLike = SNAPSHOT_DATE, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """Seed, turnover and closing balances from the day after the snapshot to ``end``, stored."""
     job = _month_end(spark, source_dir, "daily-balances")
-    job.seed(SNAPSHOT_DATE)
-    job.turnover(PERIOD_START, PERIOD_END)
-    job.balances(PERIOD_START, PERIOD_END)
+    job.seed(snapshot_date)
+    job.turnover(_after(snapshot_date), end)
+    job.balances(_after(snapshot_date), end)
     return job.stored(ACCOUNT_BALANCE).select(*L.BALANCE_COLUMNS)
 
 
-def close_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Month-end for January 2018: seed, turnover, balances and Form 101, all stored and logged."""
+def close_month(
+    spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE, snapshot_date: DateLike = SNAPSHOT_DATE
+) -> DataFrame:
+    """Month-end close (January 2018 by default): seed, turnover, balances and Form 101, stored and logged.
+
+    Balances run from the day after the snapshot to the last day of the
+    report's period; the stored Form 101 rows of that period are returned.
+    """
+    lo, hi = R.report_period(report_date)
     job = _month_end(spark, source_dir, "close-month")
-    job.seed(SNAPSHOT_DATE)
-    job.turnover(PERIOD_START, JANUARY_END)
-    job.balances(PERIOD_START, JANUARY_END)
-    job.report(REPORT_DATE)
-    lo, _ = R.report_period(REPORT_DATE)
+    job.seed(snapshot_date)
+    job.turnover(_after(snapshot_date), hi)
+    job.balances(_after(snapshot_date), hi)
+    job.report(report_date)
     return job.stored(F101).filter(F.col("from_date") == lit_date(lo)).select(*F101_COLUMNS)
 
 
-def form_101(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Form 101 for report date 2018-02-01 from the stored marts."""
-    return close_month(spark, source_dir)
+def form_101(spark: SparkSession, source_dir: str, report_date: DateLike = REPORT_DATE) -> DataFrame:
+    """Form 101 for a report date (2018-02-01 by default) from the stored marts."""
+    return close_month(spark, source_dir, report_date)
 
 
-def form_101_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Form 101 for each month of the first quarter of 2018, stored per period."""
+def form_101_quarter(
+    spark: SparkSession,
+    source_dir: str,
+    report_dates=QUARTER_REPORT_DATES,
+    snapshot_date: DateLike = SNAPSHOT_DATE,
+) -> DataFrame:
+    """Form 101 for several report dates (each month of the first quarter of 2018 by default)."""
+    last = max(R.report_period(d)[1] for d in report_dates)
     job = _month_end(spark, source_dir, "form-101-quarter")
-    job.seed(SNAPSHOT_DATE)
-    job.turnover(PERIOD_START, PERIOD_END)
-    job.balances(PERIOD_START, PERIOD_END)
-    job.reports(QUARTER_REPORT_DATES)
+    job.seed(snapshot_date)
+    job.turnover(_after(snapshot_date), last)
+    job.balances(_after(snapshot_date), last)
+    job.reports(report_dates)
     return job.stored(F101).select(*F101_COLUMNS)
 
 
-def backfill_balances_day_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Close January 2018 one day at a time, each day from the stored day before.
+def backfill_balances_day_by_day(
+    spark: SparkSession, source_dir: str, snapshot_date: DateLike = SNAPSHOT_DATE, end: DateLike = JANUARY_END
+) -> DataFrame:
+    """Close a month one day at a time (January 2018 by default), each day from the stored day before.
 
-    This is the daily procedure run 31 times; ``daily_balances`` computes the
-    same rows in one pass. Each daily run replaces only its own slices.
+    This is the daily procedure run once per day; ``daily_balances`` computes
+    the same rows in one pass. Each daily run replaces only its own slices.
     """
     job = _month_end(spark, source_dir, "backfill")
-    job.seed(SNAPSHOT_DATE)
-    for day in _days(PERIOD_START, JANUARY_END):
+    job.seed(snapshot_date)
+    for day in _days(_after(snapshot_date), end):
         job.turnover(day, day)
         job.balances(day, day)
     return job.stored(ACCOUNT_BALANCE).select(*L.BALANCE_COLUMNS)
@@ -207,45 +232,57 @@ def account_statement_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.statement_lines(f.postings, f.accounts, f.rates)
 
 
-def negative_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accounts whose closing balance went below zero in the first quarter of 2018."""
+def negative_balances(
+    spark: SparkSession, source_dir: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """Accounts whose closing balance went below zero in a period (the first quarter of 2018 by default)."""
     f = Feeds(spark, source_dir)
-    bal = _balances_mem(f, _turnover_mem(f))
-    return R.negative_balances(bal, PERIOD_START, PERIOD_END)
+    bal = _balances_mem(f, _turnover_mem(f, start, end), start, end)
+    return R.negative_balances(bal, start, end)
 
 
-def snapshot_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def snapshot_reconciliation(
+    spark: SparkSession, source_dir: str, dates=MONTH_END_SNAPSHOTS, end: DateLike = PERIOD_END
+) -> DataFrame:
     """Delivered month-end snapshots against balances computed from postings."""
     f = Feeds(spark, source_dir)
-    bal = _balances_mem(f, _turnover_mem(f))
-    return R.snapshot_reconciliation(f.balances, bal, MONTH_END_SNAPSHOTS)
+    bal = _balances_mem(f, _turnover_mem(f, PERIOD_START, end), PERIOD_START, end)
+    return R.snapshot_reconciliation(f.balances, bal, dates)
 
 
-def ledger_daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily rouble balance per ledger account and side over the first quarter."""
+def ledger_daily_balances(
+    spark: SparkSession, source_dir: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """Daily rouble balance per ledger account and side over a period (the first quarter by default)."""
     f = Feeds(spark, source_dir)
-    bal = _balances_mem(f, _turnover_mem(f))
-    return R.ledger_daily_balances(bal, f.accounts, PERIOD_START, PERIOD_END)
+    bal = _balances_mem(f, _turnover_mem(f, start, end), start, end)
+    return R.ledger_daily_balances(bal, f.accounts, start, end)
 
 
-def top_turnover_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 100 accounts with the largest rouble turnover over the first quarter."""
+def top_turnover_accounts(
+    spark: SparkSession, source_dir: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END, n: int = 100
+) -> DataFrame:
+    """The ``n`` (100) accounts with the largest rouble turnover over a period (the first quarter)."""
     f = Feeds(spark, source_dir)
-    return R.top_turnover_accounts(_turnover_mem(f), PERIOD_START, PERIOD_END, 100)
+    return R.top_turnover_accounts(_turnover_mem(f, start, end), start, end, n)
 
 
-def currency_daily_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily rouble turnover per account currency over the first quarter."""
+def currency_daily_turnover(
+    spark: SparkSession, source_dir: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """Daily rouble turnover per account currency over a period (the first quarter by default)."""
     f = Feeds(spark, source_dir)
-    return R.currency_daily_turnover(_turnover_mem(f), f.accounts, PERIOD_START, PERIOD_END)
+    return R.currency_daily_turnover(_turnover_mem(f, start, end), f.accounts, start, end)
 
 
-def account_trial_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-account opening, movements and closing for the first quarter of 2018."""
+def account_trial_balance(
+    spark: SparkSession, source_dir: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """Per-account opening, movements and closing for a period (the first quarter of 2018 by default)."""
     f = Feeds(spark, source_dir)
-    turnover = _turnover_mem(f)
-    bal = _balances_mem(f, turnover)
-    return R.account_trial_balance(bal, turnover, f.accounts, PERIOD_START, PERIOD_END)
+    turnover = _turnover_mem(f, start, end)
+    bal = _balances_mem(f, turnover, start, end)
+    return R.account_trial_balance(bal, turnover, f.accounts, start, end)
 
 
 def trial_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
