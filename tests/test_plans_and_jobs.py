@@ -129,3 +129,14 @@ def test_ledger_load_job_rerun_gives_the_same_tables(spark):
     assert first == second
     statuses = {r.status for r in log.events().collect()}
     assert statuses == {"STARTED", "SUCCESS"}
+
+
+def test_jobs_for_other_periods_agree_with_the_quarter(spark):
+    folder = data_dir("sf0.001")
+    feb = LJ.daily_turnover(spark, folder, "2018-02-01", "2018-02-28")
+    quarter = LJ.daily_turnover(spark, folder).filter(F.col("on_date").between(D(2018, 2, 1), D(2018, 2, 28)))
+    assert feb.exceptAll(quarter).count() == 0 and quarter.exceptAll(feb).count() == 0
+    closed = LJ.close_month(spark, folder, "2018-03-01")
+    reports = LJ.form_101_quarter(spark, folder).filter(F.col("from_date") == D(2018, 2, 1))
+    assert closed.count() > 0
+    assert closed.exceptAll(reports).count() == 0 and reports.exceptAll(closed).count() == 0
