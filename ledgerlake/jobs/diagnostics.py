@@ -27,26 +27,27 @@ FEBRUARY = ("2018-02-01", "2018-02-28")
 CHAPTER_DATE = "2018-03-31"
 
 
-def accounts_valid_at(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Loaded account versions in force on 2018-02-15."""
+def accounts_valid_at(spark: SparkSession, source_dir: str, on: str = VALID_AT_DATE) -> DataFrame:
+    """Loaded account versions in force on a date (2018-02-15 by default)."""
     f = Feeds(spark, source_dir)
-    return valid_at(f.accounts, VALID_AT_DATE, "data_actual_date", "data_actual_end_date").select(*ACCOUNT_COLUMNS)
+    return valid_at(f.accounts, on, "data_actual_date", "data_actual_end_date").select(*ACCOUNT_COLUMNS)
 
 
-def accounts_valid_during(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Loaded account versions in force at any time in February 2018."""
+def accounts_valid_during(
+    spark: SparkSession, source_dir: str, lo: str = FEBRUARY[0], hi: str = FEBRUARY[1]
+) -> DataFrame:
+    """Loaded account versions in force at any time in a period (February 2018 by default)."""
     f = Feeds(spark, source_dir)
-    lo, hi = FEBRUARY
     return valid_during(f.accounts, lo, hi, "data_actual_date", "data_actual_end_date").select(*ACCOUNT_COLUMNS)
 
 
-def account_ledger_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ledger account, chapter and ledger name of each account in force on 2018-03-31."""
+def account_ledger_chapter(spark: SparkSession, source_dir: str, on: str = CHAPTER_DATE) -> DataFrame:
+    """Ledger account, chapter and ledger name of each account in force on a date (2018-03-31 by default)."""
     f = Feeds(spark, source_dir)
-    acc = valid_at(f.accounts, CHAPTER_DATE, "data_actual_date", "data_actual_end_date")
+    acc = valid_at(f.accounts, on, "data_actual_date", "data_actual_end_date")
     latest = acc.groupBy("account_rk").agg(F.max_by("account_number", "data_actual_date").alias("account_number"))
     with_ledger = latest.select("account_rk", ledger_account("account_number").alias("ledger_account"))
-    chart = valid_at(f.ledger, CHAPTER_DATE, "start_date", "end_date", open_end=True)
+    chart = valid_at(f.ledger, on, "start_date", "end_date", open_end=True)
     names = chart.groupBy(F.col("ledger_account").cast("string").alias("ledger_account")).agg(
         F.max_by(F.struct("chapter", "ledger_account_name"), "start_date").alias("_c")
     )
@@ -56,10 +57,12 @@ def account_ledger_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def account_active_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Days of the first quarter each account was in force, with its first and last such day."""
+def account_active_days(
+    spark: SparkSession, source_dir: str, start: str = PERIOD_START, end: str = PERIOD_END
+) -> DataFrame:
+    """Days of a period (the first quarter by default) each account was in force, first and last such day."""
     f = Feeds(spark, source_dir)
-    return Q.active_days(f.accounts, "account_rk", "data_actual_date", "data_actual_end_date", PERIOD_START, PERIOD_END)
+    return Q.active_days(f.accounts, "account_rk", "data_actual_date", "data_actual_end_date", start, end)
 
 
 def account_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,11 +116,11 @@ def account_side_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def unmatched_opening_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Snapshot balances no account version covers on 2017-12-31, with the reason."""
+def unmatched_opening_balances(spark: SparkSession, source_dir: str, snapshot_date: str = SNAPSHOT_DATE) -> DataFrame:
+    """Snapshot balances (2017-12-31 by default) no account version covers on that day, with the reason."""
     f = Feeds(spark, source_dir)
-    snap = f.balances.filter(F.col("on_date") == lit_date(SNAPSHOT_DATE))
-    d = lit_date(SNAPSHOT_DATE)
+    d = lit_date(snapshot_date)
+    snap = f.balances.filter(F.col("on_date") == d)
     per_account = f.accounts.groupBy("account_rk").agg(
         F.count_if((F.col("data_actual_date") <= d) & (F.col("data_actual_end_date") >= d)).alias("_valid"),
         F.min("data_actual_date").alias("_first_start"),
@@ -132,10 +135,12 @@ def unmatched_opening_balances(spark: SparkSession, source_dir: str) -> DataFram
     return joined.select("account_rk", "currency_rk", "balance_out", reason.alias("reason"))
 
 
-def unknown_account_postings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Posting legs of the quarter whose account has no version in force on the day."""
+def unknown_account_postings(
+    spark: SparkSession, source_dir: str, start: str = PERIOD_START, end: str = PERIOD_END
+) -> DataFrame:
+    """Posting legs of a period (the first quarter by default) whose account has no version in force on the day."""
     f = Feeds(spark, source_dir)
-    period = f.postings.filter(F.col("oper_date").between(lit_date(PERIOD_START), lit_date(PERIOD_END)))
+    period = f.postings.filter(F.col("oper_date").between(lit_date(start), lit_date(end)))
     legs = posting_legs(distinct_rows(period)).groupBy("on_date", "account_rk").agg(F.count(F.lit(1)).alias("legs"))
     flagged = attach_valid_version(
         legs,
@@ -154,14 +159,14 @@ def unknown_account_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def missing_rate_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Days of the quarter on which a foreign currency held by some account has no rate."""
+def missing_rate_days(spark: SparkSession, source_dir: str, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    """Days of a period (the first quarter by default) on which a held foreign currency has no rate."""
     f = Feeds(spark, source_dir)
     currencies = f.accounts.filter(~is_rouble("currency_code") & F.col("currency_rk").isNotNull()).select("currency_rk").distinct()
     wanted = currencies.select(
-        "currency_rk", F.explode(F.sequence(lit_date(PERIOD_START), lit_date(PERIOD_END))).alias("on_date")
+        "currency_rk", F.explode(F.sequence(lit_date(start), lit_date(end))).alias("on_date")
     )
-    have = daily_rates(f.rates, PERIOD_START, PERIOD_END).select("currency_rk", "on_date")
+    have = daily_rates(f.rates, start, end).select("currency_rk", "on_date")
     return wanted.join(have, ["currency_rk", "on_date"], "left_anti")
 
 
