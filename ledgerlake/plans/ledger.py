@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.codes import side_sign
+from ledgerlake.functions.codes import ASSET, LIABILITY
 from ledgerlake.functions.money import MONEY, convert, money_sum, to_money, to_rate
 from ledgerlake.functions.temporal import (
     DateLike,
@@ -41,6 +41,16 @@ from ledgerlake.functions.temporal import (
 from ledgerlake.operators.dedup import distinct_rows
 
 ACCOUNT_KEY = "account_rk"
+# Side markers as small integers for aggregation: asset, liability, anything else.
+SIDE_ASSET, SIDE_LIABILITY, SIDE_OTHER = 1, 2, 3
+
+
+def side_code(char_type: str) -> F.Column:
+    """1 for Cyrillic А, 2 for Cyrillic П, 3 for any other marker, null included."""
+    c = F.col(char_type)
+    return F.when(c == F.lit(ASSET), F.lit(SIDE_ASSET)).when(c == F.lit(LIABILITY), F.lit(SIDE_LIABILITY)).otherwise(
+        F.lit(SIDE_OTHER)
+    )
 TURNOVER_COLUMNS = ["on_date", "account_rk", "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"]
 BALANCE_COLUMNS = ["on_date", "account_rk", "balance_out", "balance_out_rub"]
 
@@ -184,7 +194,8 @@ def daily_balances(
         .select(
             "account_rk",
             F.explode(F.sequence(first, last)).alias("on_date"),
-            F.struct("data_actual_date", "char_type").alias("_version"),
+            F.col("data_actual_date").alias("_vstart"),
+            side_code("char_type").alias("_side"),
             F.lit(0).alias("_is_seed"),
             zero.alias("_mv"),
             zero.alias("_mv_rub"),
@@ -193,7 +204,8 @@ def daily_balances(
     turn = turnover.filter(F.col("on_date").between(lit_date(s), lit_date(e))).select(
         "account_rk",
         "on_date",
-        F.lit(None).cast("struct<data_actual_date:date,char_type:string>").alias("_version"),
+        F.lit(None).cast("date").alias("_vstart"),
+        F.lit(None).cast("int").alias("_side"),
         F.lit(0).alias("_is_seed"),
         (F.coalesce("debet_amount", zero) - F.coalesce("credit_amount", zero)).alias("_mv"),
         (F.coalesce("debet_amount_rub", zero) - F.coalesce("credit_amount_rub", zero)).alias("_mv_rub"),
@@ -201,7 +213,8 @@ def daily_balances(
     seed_rows = seed.select(
         "account_rk",
         lit_date(seed_date).alias("on_date"),
-        F.lit(None).cast("struct<data_actual_date:date,char_type:string>").alias("_version"),
+        F.lit(None).cast("date").alias("_vstart"),
+        F.lit(None).cast("int").alias("_side"),
         F.lit(1).alias("_is_seed"),
         F.col("balance_out").cast(MONEY).alias("_mv"),
         F.col("balance_out_rub").cast(MONEY).alias("_mv_rub"),
@@ -211,8 +224,9 @@ def daily_balances(
         .unionByName(seed_rows.repartition("account_rk"))
         .groupBy("account_rk", "on_date")
         .agg(
-            F.max_by(F.col("_version.char_type"), F.col("_version.data_actual_date")).alias("char_type"),
-            F.max(F.col("_version.data_actual_date")).isNotNull().alias("_active"),
+            # Fixed-width buffers only, so Spark can aggregate by hashing.
+            F.max_by(F.col("_side"), F.col("_vstart")).alias("_side"),
+            F.max(F.col("_vstart")).isNotNull().alias("_active"),
             F.max("_is_seed").alias("_is_seed"),
             F.sum("_mv").alias("_mv"),
             F.sum("_mv_rub").alias("_mv_rub"),
@@ -220,7 +234,7 @@ def daily_balances(
         .filter(F.col("_active") | (F.col("_is_seed") == 1))
     )
     # A seed row stands for the stored balance on start - 1; a day row applies the side rule.
-    sign = side_sign("char_type")
+    sign = F.when(F.col("_side") == SIDE_ASSET, F.lit(1)).when(F.col("_side") == SIDE_LIABILITY, F.lit(-1))
     is_seed = F.col("_is_seed") == 1
     is_null = F.when(is_seed, F.col("_mv").isNull()).otherwise(sign.isNull())
     # Movements stay money-typed: multiplying a wide decimal by the sign would
