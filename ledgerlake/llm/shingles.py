@@ -82,31 +82,26 @@ def tile_keys(sets: list[np.ndarray], tiles: int, percent: int) -> list[np.ndarr
 
 
 def bitmap(s: np.ndarray) -> bytes:
-    """A set as bits at hashed places, between one and four for each element."""
+    """A set as bits at hashed places, between four and sixteen for each element."""
     if not len(s):
         return b""
-    bits = np.zeros(4 ** ((len(s).bit_length() - 1) // 2 + 1), bool)
+    bits = np.zeros(4 ** ((len(s).bit_length() - 1) // 2 + 3), bool)
     bits[s & np.uint64(len(bits) - 1)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def most_common(a: bytes, size_a: int, b: bytes, size_b: int) -> int:
-    """An upper bound for the elements that two sets share, from the bits that only one of them has."""
-    x, y, width = int.from_bytes(a, "little"), int.from_bytes(b, "little"), min(len(a), len(b)) * 8
-    if width == 0 or min(size_a, size_b) <= 4:
-        return min(size_a, size_b)
-    x, y = _folded(x, width), _folded(y, width)
-    return min(size_a - (x & ~y).bit_count(), size_b - (y & ~x).bit_count())
+def most_common(a: np.ndarray, size_a: np.ndarray, b: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Upper bounds for the elements that sets share, from the bits that only one of them has.
 
-
-def _folded(bits: int, width: int) -> int:
-    out, mask = 0, (1 << width) - 1
-    while bits:
-        out |= bits & mask
-        bits >>= width
-    return out
+    ``a`` and ``b`` hold a bitmap per row as 64-bit words; the wider ones are
+    folded to the width of the others. Rows broadcast.
+    """
+    width = min(a.shape[-1], b.shape[-1])
+    a, b = (np.bitwise_or.reduce(x.reshape(*x.shape[:-1], -1, width), axis=-2) for x in (a, b))
+    only = lambda x, y: np.bitwise_count(x & ~y).sum(axis=-1, dtype=np.int64)
+    return np.minimum(size_a - only(a, b), size_b - only(b, a))
 
 
-def alike(shared: int, size_a: int, size_b: int, percent: int) -> bool:
+def alike(shared: np.ndarray | int, size_a: np.ndarray | int, size_b: np.ndarray | int, percent: int) -> np.ndarray | bool:
     """Whether ``shared`` common elements make ``percent`` of the union or more."""
     return 100 * shared >= percent * (size_a + size_b - shared)

@@ -70,7 +70,8 @@ def _could_link(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     def passed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in batches:
             columns = (p[c] for c in ("bits_a", "n_shingles_a", "bits_b", "n_shingles_b"))
-            ok = [alike(most_common(x, n, y, m), n, m, percent) for x, n, y, m in zip(*columns, strict=True)]
+            words = lambda x: np.frombuffer(x, np.uint64)
+            ok = [alike(most_common(words(x), n, words(y), m), n, m, percent) for x, n, y, m in zip(*columns, strict=True)]
             yield p.loc[np.array(ok, bool), ["a", "b"]]
 
     return _both(pairs, nodes, ["bits", "n_shingles"]).mapInPandas(passed, "a long, b long")
@@ -122,9 +123,10 @@ def similar_groups(docs: DataFrame, percent: int = 75, tiles: int = 40) -> DataF
     2. Classes enter tiles by size band and by hashes of their shingles. At the
        default settings a pair that links fails to share a tile with a chance
        of less than 1e-9.
-    3. In each tile, all classes are compared with the tile's least, then with
-       its greatest, and last with every one that no chain of links reaches
-       yet. So a large group of near copies costs a few comparisons per member.
+    3. In each tile, the class that has most company in its tiles leads: of
+       copies of one text, that is the one nearest to all others. Classes are
+       compared with the best of their leaders, then with the other ones, and
+       last with all that no chain of links reaches yet, in blocks.
     4. A comparison first bounds the overlap by bitmaps; what passes is settled
        by exact intersection.
 
@@ -139,16 +141,17 @@ def similar_groups(docs: DataFrame, percent: int = 75, tiles: int = 40) -> DataF
         .select("low", "high", "n_shingles", "doc_id", "s.mark", "s.bits", "s.tiles")
     )
     entries = nodes.select(F.explode("tiles").alias("tile"), "mark", "n_shingles")
-    shared = entries.groupBy("tile").agg(F.count("*").alias("n")).where("n > 1").select("tile")
+    shared = entries.groupBy("tile").agg(F.count("*").alias("n")).where("n > 1")
     entries = stored(entries.join(shared, "tile"))
+    crowd = entries.groupBy("mark").agg(F.sum("n").alias("crowd"))
+    entries = stored(entries.drop("n").join(crowd, "mark"))
     sets = stored(_sets(docs, entries.select("mark").distinct()))
     links, roots = None, None
-    for pairs_of in (_with_least, _with_greatest, _across):
+    for pairs_of in (_with_best, _with_each, _across):
         labelled = entries.withColumn("root", F.col("mark"))
         if roots is not None:
             labelled = entries.join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
-        pairs = _could_link(pairs_of(labelled, percent), nodes, percent)
-        found = stored(_links(pairs, sets, percent))
+        found = stored(_links(pairs_of(labelled, nodes, percent), sets, percent))
         links = found if links is None else links.unionAll(found)
         roots = stored(components(links))
     named = nodes.join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
@@ -159,28 +162,69 @@ def similar_groups(docs: DataFrame, percent: int = 75, tiles: int = 40) -> DataF
     )
 
 
-def _with_hub(entries: DataFrame, pick) -> DataFrame:
-    hubs = entries.groupBy("tile").agg(pick(F.struct("mark", "root")).alias("hub"), F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s").select("tile", "hub")
-    return entries.join(hubs, "tile").where(F.col("root") != F.col("hub.root")).select("mark", F.col("hub.mark").alias("hub"))
+def _led(entries: DataFrame) -> DataFrame:
+    """Entries with the leader of their tile, where no links join the two yet."""
+    leaders = entries.groupBy("tile").agg(F.max(F.struct("crowd", "mark", "root")).alias("leader"), F.min("root").alias("r"), F.max("root").alias("s"))
+    return entries.join(leaders.where("r <> s").select("tile", "leader"), "tile").where(F.col("root") != F.col("leader.root"))
 
 
-def _with_least(entries: DataFrame, percent: int) -> DataFrame:
-    """Each class with the least of all that lead one of its tiles: one pair per class."""
-    return _with_hub(entries, F.min).groupBy(F.col("mark").alias("a")).agg(F.min("hub").alias("b"))
+def _with_best(entries: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Each class with the best of the leaders of its tiles."""
+    return _could_link(_led(entries).groupBy(F.col("mark").alias("a")).agg(F.max("leader")["mark"].alias("b")), nodes, percent)
 
 
-def _with_greatest(entries: DataFrame, percent: int) -> DataFrame:
-    """Each class with the greatest of each of its tiles, where no links join them yet."""
-    return _with_hub(entries, F.max).select(F.col("mark").alias("a"), F.col("hub").alias("b")).distinct()
+def _with_each(entries: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Each class with all leaders of its tiles."""
+    return _could_link(_led(entries).select(F.col("mark").alias("a"), F.col("leader.mark").alias("b")).distinct(), nodes, percent)
 
 
-def _across(entries: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a tile that no links join yet and whose sizes are close enough."""
-    mixed = entries.groupBy("tile").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s").select("tile")
-    open_tiles = entries.join(mixed, "tile")
-    side = lambda s: open_tiles.select("tile", F.col("mark").alias(s), F.col("root").alias(f"root_{s}"), F.col("n_shingles").alias(f"n_{s}"))
-    close = (F.col("root_a") < F.col("root_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    return side("a").join(side("b"), "tile").where(close).select("a", "b").distinct()
+def _across(entries: DataFrame, nodes: DataFrame, percent: int, block: int = 512) -> DataFrame:
+    """All pairs of a tile that no links join yet and that could link.
+
+    A tile is cut into blocks of about ``block`` classes and each two blocks
+    meet in a cell of their own, so no task holds a whole tile. Only pairs that
+    pass the bound leave a cell.
+    """
+    mixed = entries.groupBy("tile").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("r <> s").select("tile", "blocks")
+    own = F.pmod(F.xxhash64("mark"), F.col("blocks")).cast("int")
+    cells = (
+        entries.join(mixed, "tile").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.xxhash64("tile", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), (F.col("own") == F.col("other")).alias("within"), "own", "mark", "root")
+        .join(nodes.select("mark", "n_shingles", "bits"), "mark")
+    )
+
+    def passed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            cell = held["cell"].to_numpy()
+            cuts = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1]))) if len(cell) else np.zeros(0, int)
+            if len(cuts) > 1:
+                yield _open_pairs(held.iloc[: cuts[-1]], cuts, percent)
+                held = held.iloc[cuts[-1] :]
+        if held is not None and len(held):
+            yield _open_pairs(held, np.array([0, len(held)]), percent)
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(passed, "a long, b long").distinct()
+
+
+def _open_pairs(rows: pd.DataFrame, cuts: np.ndarray, percent: int) -> pd.DataFrame:
+    """Pairs of each cell that could link; ``cuts`` are the places where cells begin, and the end of the last."""
+    mark, root, size, own, within, bits = (rows[c].to_numpy() for c in ("mark", "root", "n_shingles", "own", "within", "bits"))
+    width = np.array([len(b) for b in bits])
+    found = [np.zeros((0, 2), np.int64)]
+    for first, last in zip(cuts, cuts[1:], strict=False):
+        for w in np.unique(width[first:last]):
+            right = first + np.flatnonzero(width[first:last] == w)
+            words = np.frombuffer(b"".join(bits[right]), np.uint64).reshape(len(right), -1)
+            for i in range(first, last):
+                fits = (root[right] != root[i]) & (100 * np.minimum(size[right], size[i]) >= percent * np.maximum(size[right], size[i])) & (mark[right] > mark[i])
+                fits &= within[i] | (own[right] != own[i])
+                if fits.any():
+                    some = right[fits]
+                    some = some[alike(most_common(np.frombuffer(bits[i], np.uint64)[None, :], size[i], words[fits], size[some]), size[i], size[some], percent)]
+                    found.append(np.stack([np.full(len(some), mark[i]), mark[some]], axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
 def drop_similar(docs: DataFrame, percent: int = 75, tiles: int = 40) -> DataFrame:
