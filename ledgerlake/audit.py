@@ -43,7 +43,7 @@ class RunLog:
         try:
             rows = step()
         except Exception as exc:
-            self._event(log_id, process, ERROR, 0, f"{type(exc).__name__}: {exc}"[:4000])
+            self._event(log_id, process, ERROR, 0, f"{type(exc).__name__}: {exc}")
             raise
         self._event(log_id, process, SUCCESS, None if rows is None else int(rows), None)
         return rows

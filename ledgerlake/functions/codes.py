@@ -47,24 +47,24 @@ def side_sign(char_type: Column | str) -> Column:
 def normalize_currency_code(code: Column | str) -> Column:
     """Canonical text of a numeric currency code.
 
-    ``'840'`` -> ``'840'``, ``'036'`` -> ``'36'``, ``'840.0'`` -> ``'840'``;
+    ``'840'`` -> ``'840'``, ``'036'`` -> ``'36'``, ``'840.7'`` -> ``'840'``;
     spaces around the code are ignored and a null or empty code gives ``''``.
     The code is read as a number, so the rule is idempotent. A code that is
     not a number fails the cast, as a bad feed value should.
     """
     raw = F.trim(_c(code).cast("string"))
     as_number = F.when(raw != F.lit(""), raw.cast("decimal(38,10)"))
-    text = F.abs(as_number).cast("decimal(38,0)").cast("string")
+    text = F.floor(F.abs(as_number)).cast("decimal(38,0)").cast("string")
     return F.coalesce(text, F.lit(""))
 
 
 def parse_date(text: Column | str, formats: Sequence[str] = FEED_DATE_FORMATS) -> Column:
     """Parse a text date trying each format in turn; a text no format accepts fails.
 
-    Time parts are not expected; a value that no format parses raises an
-    error under ANSI mode, so a bad date fails the whole load.
+    A time of day after the date is dropped. A value that no format parses
+    raises an error, so a bad date fails the whole load.
     """
-    c = F.trim(_c(text).cast("string"))
+    c = F.regexp_replace(F.trim(_c(text).cast("string")), r"[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?$", "")
     attempts = [F.try_to_date(c, fmt) for fmt in formats]
     parsed = F.coalesce(*attempts)
     return F.when(c.isNull() | (c == F.lit("")), F.lit(None).cast("date")).otherwise(

@@ -111,9 +111,6 @@ def attach_valid_version(
     open_end: bool = False,
     prefix: str = "",
     facts_unique: bool = False,
-    salt_by: Sequence[str] | None = None,
-    hot_rows: int = 1_000_000,
-    buckets: int = 32,
 ) -> DataFrame:
     """Left-join to each fact the attributes of the version valid on its date.
 
@@ -127,13 +124,6 @@ def attach_valid_version(
     aggregated turnover) the facts are range-joined directly and the latest
     version is picked in a grouping that reuses the join's partitioning by
     key: one shuffle of the facts instead of three.
-
-    With ``salt_by`` the final join splits hot keys: a ``(key, date)`` with
-    more than ``hot_rows`` facts is spread over ``buckets`` salts, taken
-    from a hash of the ``salt_by`` columns of each fact, and only that key's
-    single lookup row is repeated per salt. The list of hot keys holds at
-    most ``rows / hot_rows`` entries, so it is broadcast. No task then
-    receives more than about ``1 / buckets`` of a hot key's facts.
     """
     v = versions.select(
         F.col(version_key).alias("_vk"),
@@ -148,28 +138,30 @@ def attach_valid_version(
             F.max(F.struct(F.col("_vs"), *[F.col(f"_a_{c}") for c in columns])).alias("_v")
         )
         return picked.select(*facts.columns, *[F.col(f"_v._a_{c}").alias(prefix + c) for c in columns])
-    pairs = facts.groupBy(F.col(fact_key).alias("_k"), F.col(at).alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = facts.select(F.col(fact_key).alias("_k"), F.col(at).alias("_d")).distinct()
     matched = pairs.join(
         v, (F.col("_k") == F.col("_vk")) & (F.col("_vs") <= F.col("_d")) & (F.col("_d") <= F.col("_ve")), "left"
     )
     # The latest start wins; versions sharing a start are ordered by their
     # attributes, so the choice never depends on how rows were split.
-    resolved = matched.groupBy("_k", "_d", "_n").agg(
+    resolved = matched.groupBy("_k", "_d").agg(
         F.max(F.struct(F.col("_vs"), *[F.col(f"_a_{c}") for c in columns])).alias("_v")
-    ).select("_k", "_d", "_n", *[F.col(f"_v._a_{c}").alias(prefix + c) for c in columns])
-    if not salt_by:
-        out = facts.join(resolved.drop("_n"), (facts[fact_key] == resolved["_k"]) & (facts[at] == resolved["_d"]), "left")
-        return out.drop("_k", "_d")
-    hot = F.col("_n") > F.lit(hot_rows)
-    hot_keys = resolved.filter(hot).select(F.col("_k").alias("_hk"), F.col("_d").alias("_hd"), F.lit(True).alias("_hot"))
-    lookup = resolved.withColumn(
-        "_salt", F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
-    ).drop("_n")
-    flagged = facts.join(
-        F.broadcast(hot_keys), (facts[fact_key] == F.col("_hk")) & (facts[at] == F.col("_hd")), "left"
+    ).select("_k", "_d", *[F.col(f"_v._a_{c}").alias(prefix + c) for c in columns])
+    out = facts.join(resolved, (facts[fact_key] == resolved["_k"]) & (facts[at] == resolved["_d"]), "left")
+    return out.drop("_k", "_d")
+
+
+def attach_from_dictionary(
+    facts: DataFrame, dictionary: DataFrame, key: str, at: str, start: str, end: str, column: str
+) -> DataFrame:
+    """Left-join to each fact the dictionary's ``column`` valid on its date, without shuffling facts by date.
+
+    All versions of a key become one row holding an array, so the join is on
+    the key alone and Spark broadcasts the dictionary while it is small. The
+    version with the latest start among those valid is taken.
+    """
+    versions = dictionary.groupBy(F.col(key).alias("_k")).agg(
+        F.collect_list(F.struct(F.col(start).alias("s"), F.col(column).alias("v"), F.col(end).alias("e"))).alias("_versions")
     )
-    salted = flagged.withColumn(
-        "_fsalt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_by), F.lit(buckets))).otherwise(F.lit(0))
-    ).drop("_hk", "_hd", "_hot")
-    cond = (salted[fact_key] == lookup["_k"]) & (salted[at] == lookup["_d"]) & (salted["_fsalt"] == lookup["_salt"])
-    return salted.join(lookup, cond, "left").drop("_k", "_d", "_salt", "_fsalt")
+    valid = F.filter("_versions", lambda x: (x["s"] <= F.col(at)) & (F.col(at) <= x["e"]))
+    return facts.join(versions, F.col(key) == F.col("_k"), "left").withColumn(column, F.array_max(valid)["v"]).drop("_k", "_versions")

@@ -126,10 +126,27 @@ def _turnover_mem(feeds: Feeds, lo: DateLike = PERIOD_START, hi: DateLike = PERI
     return L.daily_turnover(feeds.postings, feeds.accounts, feeds.rates, lo, hi)
 
 
-def _balances_mem(feeds: Feeds, turnover: DataFrame, lo: DateLike = PERIOD_START, hi: DateLike = PERIOD_END):
-    seed_day = as_date(lo) - dt.timedelta(days=1)
-    seed = L.opening_balances(feeds.balances, feeds.accounts, feeds.rates, seed_day)
-    return L.daily_balances(seed, turnover, feeds.accounts, lo, hi)
+def _balances_mem(feeds: Feeds, end: DateLike = PERIOD_END, snapshot_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
+    """Balances of every day from the full snapshot to ``end``; reports then pick their period.
+
+    Later snapshots cover few accounts, so a balance always starts from the first.
+    """
+    seed = L.opening_balances(feeds.balances, feeds.accounts, feeds.rates, snapshot_date)
+    first = _after(snapshot_date)
+    return L.daily_balances(seed, _turnover_mem(feeds, first, end), feeds.accounts, first, end)
+
+
+def _after(day: DateLike) -> dt.date:
+    return as_date(day) + dt.timedelta(days=1)
+
+
+def _stored_marts(spark: SparkSession, source_dir: str, label: str, end: DateLike, snapshot_date: DateLike = SNAPSHOT_DATE) -> MonthEnd:
+    """Turnover and balances from the snapshot to ``end``, computed once and stored."""
+    job = _month_end(spark, source_dir, label)
+    job.seed(snapshot_date)
+    job.turnover(_after(snapshot_date), end)
+    job.balances(_after(snapshot_date), end)
+    return job
 
 
 # -- stored marts ------------------------------------------------------------
@@ -138,10 +155,6 @@ def _balances_mem(feeds: Feeds, turnover: DataFrame, lo: DateLike = PERIOD_START
 # the bundled feeds' calendar (snapshot 2017-12-31, first quarter of 2018).
 
 
-def _after(day: DateLike) -> dt.date:
-    return as_date(day) + dt.timedelta(days=1)
-
-
 def opening_balances(spark: SparkSession, source_dir: str, snapshot_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
     """Seed the balance mart from the snapshot (2017-12-31 by default), with rouble values."""
     job = _month_end(spark, source_dir, "opening-balances")
@@ -162,10 +175,7 @@ def daily_balances(
     spark: SparkSession, source_dir: str, snapshot_date: DateLike = SNAPSHOT_DATE, end: DateLike = PERIOD_END
 ) -> DataFrame:
     """Seed, turnover and closing balances from the day after the snapshot to ``end``, stored."""
-    job = _month_end(spark, source_dir, "daily-balances")
-    job.seed(snapshot_date)
-    job.turnover(_after(snapshot_date), end)
-    job.balances(_after(snapshot_date), end)
+    job = _stored_marts(spark, source_dir, "daily-balances", end, snapshot_date)
     return job.stored(ACCOUNT_BALANCE).select(*L.BALANCE_COLUMNS)
 
 
@@ -237,7 +247,7 @@ def negative_balances(
 ) -> DataFrame:
     """Accounts whose closing balance went below zero in a period (the first quarter of 2018 by default)."""
     f = Feeds(spark, source_dir)
-    bal = _balances_mem(f, _turnover_mem(f, start, end), start, end)
+    bal = _balances_mem(f, end)
     return R.negative_balances(bal, start, end)
 
 
@@ -246,7 +256,7 @@ def snapshot_reconciliation(
 ) -> DataFrame:
     """Delivered month-end snapshots against balances computed from postings."""
     f = Feeds(spark, source_dir)
-    bal = _balances_mem(f, _turnover_mem(f, PERIOD_START, end), PERIOD_START, end)
+    bal = _balances_mem(f, end)
     return R.snapshot_reconciliation(f.balances, bal, dates)
 
 
@@ -255,7 +265,7 @@ def ledger_daily_balances(
 ) -> DataFrame:
     """Daily rouble balance per ledger account and side over a period (the first quarter by default)."""
     f = Feeds(spark, source_dir)
-    bal = _balances_mem(f, _turnover_mem(f, start, end), start, end)
+    bal = _balances_mem(f, end)
     return R.ledger_daily_balances(bal, f.accounts, start, end)
 
 
@@ -279,16 +289,12 @@ def account_trial_balance(
     spark: SparkSession, source_dir: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
 ) -> DataFrame:
     """Per-account opening, movements and closing for a period (the first quarter of 2018 by default)."""
-    f = Feeds(spark, source_dir)
-    turnover = _turnover_mem(f, start, end)
-    bal = _balances_mem(f, turnover, start, end)
-    return R.account_trial_balance(bal, turnover, f.accounts, start, end)
+    job = _stored_marts(spark, source_dir, "account-trial-balance", end)
+    return R.account_trial_balance(job.stored(ACCOUNT_BALANCE), job.stored(ACCOUNT_TURNOVER), job.feeds.accounts, start, end)
 
 
 def trial_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Internal consistency of the quarter's Form 101 rows."""
-    f = Feeds(spark, source_dir)
-    turnover = _turnover_mem(f)
-    bal = _balances_mem(f, turnover)
-    report = R.form_101_many(f.accounts, f.ledger, bal, turnover, QUARTER_REPORT_DATES)
-    return R.trial_balance_check(report)
+    job = _stored_marts(spark, source_dir, "trial-balance-check", PERIOD_END)
+    job.reports(QUARTER_REPORT_DATES)
+    return R.trial_balance_check(job.stored(F101))

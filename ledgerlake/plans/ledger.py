@@ -296,16 +296,12 @@ def next_balances(previous: DataFrame, turnover: DataFrame, accounts: DataFrame,
     return daily_balances(seed, turnover, accounts, d, d, include_seed=False)
 
 
-def statement_lines(
-    postings: DataFrame, accounts: DataFrame, rates: DataFrame, hot_rows: int = 1_000_000, buckets: int = 32
-) -> DataFrame:
+def statement_lines(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Every leg of every distinct posting, with the account currency and rouble amount.
 
-    One scan yields both legs. The account version is resolved once per
-    distinct ``(account, day)`` and joined back to the legs; an account-day
-    with more than ``hot_rows`` legs is split over ``buckets`` tasks, salted
-    by a hash of the whole posting. Rates are resolved per
-    ``(currency, day)``, a table bounded by currencies times days.
+    One scan yields both legs. Currency and rate are resolved once per
+    distinct ``(account, day)`` and joined to the legs together, in a join that
+    adaptive execution can split where one account-day holds many legs.
     """
     distinct = distinct_rows(postings)
     legs = distinct.select(
@@ -325,8 +321,8 @@ def statement_lines(
             )
         ),
     )
-    with_ccy = attach_valid_version(
-        legs,
+    days = attach_valid_version(
+        legs.select("account_rk", "oper_date").distinct(),
         accounts,
         "account_rk",
         "oper_date",
@@ -334,23 +330,19 @@ def statement_lines(
         "data_actual_date",
         "data_actual_end_date",
         ["currency_rk"],
-        salt_by=[*postings.columns, "side"],
-        hot_rows=hot_rows,
-        buckets=buckets,
+        facts_unique=True,
     )
-    r = rates.filter(F.col("data_actual_end_date").isNotNull())
-    rate_days = attach_valid_version(
-        with_ccy.select("currency_rk", "oper_date").distinct(),
-        r,
+    rated = attach_valid_version(
+        days,
+        rates.filter(F.col("data_actual_end_date").isNotNull()),
         "currency_rk",
         "oper_date",
         "currency_rk",
         "data_actual_date",
         "data_actual_end_date",
         ["reduced_cource"],
-        facts_unique=True,
     )
-    out = with_ccy.join(rate_days, ["currency_rk", "oper_date"], "left")
+    out = legs.join(rated, ["account_rk", "oper_date"], "left")
     return out.select(
         "oper_date",
         "account_rk",

@@ -134,9 +134,9 @@ def account_trial_balance(
     zero = _zero()
     active = valid_during(accounts, lo_d, hi_d, "data_actual_date", "data_actual_end_date").select("account_rk").distinct()
     opening = balances.filter(F.col("on_date") == lit_date(lo_d - dt.timedelta(days=1))).select(
-        "account_rk", F.col("balance_out").alias("balance_in"), F.col("balance_out_rub").alias("balance_in_rub")
+        "account_rk", F.col("balance_out").alias("balance_in"), F.col("balance_out_rub").alias("balance_in_rub"), F.lit(True).alias("_opened")
     )
-    closing = balances.filter(F.col("on_date") == lit_date(hi_d)).select("account_rk", "balance_out", "balance_out_rub")
+    closing = balances.filter(F.col("on_date") == lit_date(hi_d)).select("account_rk", "balance_out", "balance_out_rub", F.lit(True).alias("_closed"))
     moves = (
         turnover.filter(F.col("on_date").between(lit_date(lo_d), lit_date(hi_d)))
         .groupBy("account_rk")
@@ -149,13 +149,14 @@ def account_trial_balance(
     )
     joined = active.join(opening, "account_rk", "left").join(moves, "account_rk", "left").join(closing, "account_rk", "left")
     wide = "decimal(38,8)"
+    held = lambda there, c: F.when(F.col(there).isNull(), zero).otherwise(F.col(c)).cast(MONEY).alias(c)
     return joined.select(
         "account_rk",
-        F.col("balance_in").cast(MONEY).alias("balance_in"),
-        F.col("balance_in_rub").cast(MONEY).alias("balance_in_rub"),
+        held("_opened", "balance_in"),
+        held("_opened", "balance_in_rub"),
         *[F.coalesce(F.col(c), zero).cast(wide).alias(c) for c in ("turn_deb", "turn_deb_rub", "turn_cre", "turn_cre_rub")],
-        F.col("balance_out").cast(MONEY).alias("balance_out"),
-        F.col("balance_out_rub").cast(MONEY).alias("balance_out_rub"),
+        held("_closed", "balance_out"),
+        held("_closed", "balance_out_rub"),
     )
 
 

@@ -129,7 +129,15 @@ MD_LEDGER_ACCOUNT_S = TableSpec(
         ("end_date", DateType()),
     ),
     key=("ledger_account", "start_date"),
-    max_lengths={"chapter": 1, "ledger_account_name": 153, "characteristic": 1},
+    max_lengths={
+        "chapter": 1,
+        "chapter_name": 16,
+        "section_name": 22,
+        "subsection_name": 21,
+        "ledger1_account_name": 47,
+        "ledger_account_name": 153,
+        "characteristic": 1,
+    },
     not_null=("ledger_account", "start_date"),
 )
 DEAL_INFO = TableSpec(

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,17 +82,22 @@ def read_feed(
     Columns are bound by name later, never by position. Empty fields read
     as null. With ``keep_position`` a sortable ``_feed_position`` records the
     delivery order of each row.
+
+    Spark has no reader for Windows-1252, which differs from Latin-1 in the
+    bytes 80 to 9F only: such a feed is read as Latin-1 and these are replaced.
     """
+    windows = encoding.lower() in ("cp1252", "windows-1252")
     df = (
         spark.read.option("header", True)
         .option("sep", sep)
-        .option("encoding", encoding)
+        .option("encoding", "ISO-8859-1" if windows else encoding)
         .option("escape", '"')
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
     df = lower_headers(df)
+    text = df.columns
     if keep_position:
         df = df.withColumn(
             FEED_POSITION,
@@ -102,6 +107,10 @@ def read_feed(
                 F.monotonically_increasing_id(),
             ),
         )
+    if windows:
+        codes = range(0x80, 0xA0)
+        meant = "".join(bytes([c]).decode("cp1252", "ignore") or chr(c) for c in codes)
+        df = df.withColumns({c: F.translate(c, "".join(map(chr, codes)), meant) for c in text})
     return df
 
 
@@ -122,7 +131,7 @@ def cast_to(df: DataFrame, spec: TableSpec, date_formats: Sequence[str] = FEED_D
                 cols.append(F.col(c).cast(t).alias(c))
         elif c in (FEED_ROW, FEED_POSITION):
             cols.append(F.col(c))
-    return df.select(*cols)
+    return nan_to_null(df.select(*cols))
 
 
 @dataclass
@@ -138,7 +147,6 @@ class FeedSpec:
     sep: str = ";"
     encoding: str = "UTF-8"
     date_formats: Sequence[str] = FEED_DATE_FORMATS
-    extra: dict = field(default_factory=dict)
 
     @property
     def process_name(self) -> str:
@@ -206,6 +214,11 @@ def load_feed(warehouse: Warehouse, run_log: RunLog, spec: FeedSpec, feed: DataF
     return res
 
 
+def load_text_feed(warehouse: Warehouse, run_log: RunLog, spec: FeedSpec, path: str) -> LoadResult:
+    """Load a delivered text file with the separator and encoding of its ``spec``."""
+    return load_feed(warehouse, run_log, spec, read_feed(warehouse.spark, path, spec.sep, spec.encoding))
+
+
 def load_feeds(
     warehouse: Warehouse, run_log: RunLog, plan: Sequence[tuple[FeedSpec, DataFrame]]
 ) -> list[LoadResult]:

@@ -49,6 +49,8 @@ def export_report(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
         .option("encoding", EXPORT_ENCODING)
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path

@@ -158,21 +158,19 @@ def test_key_violations_count_surplus_and_nulls(spark):
     assert (r.repeated_keys, r.surplus_rows, r.null_key_rows) == (2, 3, 2)
 
 
-def test_hot_keys_are_salted_without_changing_the_result(spark):
+def test_every_fact_of_a_hot_key_gets_the_latest_valid_version(spark):
     from ledgerlake.functions.temporal import attach_valid_version
 
     versions = spark.createDataFrame(
         [(1, D(2018, 1, 1), D(2018, 12, 31), "a"), (1, D(2018, 2, 1), D(2018, 2, 10), "b"), (2, D(2018, 1, 1), D(2018, 1, 1), "c")],
         "k long, s date, e date, attr string",
     )
-    # Account 1 on 2018-02-05 is hot: 200 facts, far above the threshold of 5.
+    # Account 1 on 2018-02-05 is hot: 200 facts.
     facts = spark.createDataFrame(
         [(1, D(2018, 2, 5), i) for i in range(200)] + [(1, D(2018, 3, 1), 1), (2, D(2018, 1, 1), 2), (3, D(2018, 1, 1), 3)],
         "k long, d date, n long",
     )
-    plain = attach_valid_version(facts, versions, "k", "d", "k", "s", "e", ["attr"])
-    salted = attach_valid_version(facts, versions, "k", "d", "k", "s", "e", ["attr"], salt_by=["k", "d", "n"], hot_rows=5, buckets=4)
-    assert sorted(plain.collect()) == sorted(salted.collect())
-    got = {(r.k, r.d): r.attr for r in salted.collect()}
+    joined = attach_valid_version(facts, versions, "k", "d", "k", "s", "e", ["attr"])
+    got = {(r.k, r.d): r.attr for r in joined.collect()}
     assert got == {(1, D(2018, 2, 5)): "b", (1, D(2018, 3, 1)): "a", (2, D(2018, 1, 1)): "c", (3, D(2018, 1, 1)): None}
-    assert salted.count() == 203
+    assert joined.count() == 203
