@@ -47,6 +47,14 @@ SELECT 'md_ledger_account_s' AS table_name, 'not_null' AS rule, 'start_date' AS
 UNION ALL
 SELECT 'md_ledger_account_s', 'max_length', 'chapter', CAST(count(*) FILTER (WHERE length(chapter) > 1) AS BIGINT) FROM md_ledger_account_s
 UNION ALL
+SELECT 'md_ledger_account_s', 'max_length', 'chapter_name', CAST(count(*) FILTER (WHERE length(chapter_name) > 16) AS BIGINT) FROM md_ledger_account_s
+UNION ALL
+SELECT 'md_ledger_account_s', 'max_length', 'section_name', CAST(count(*) FILTER (WHERE length(section_name) > 22) AS BIGINT) FROM md_ledger_account_s
+UNION ALL
+SELECT 'md_ledger_account_s', 'max_length', 'subsection_name', CAST(count(*) FILTER (WHERE length(subsection_name) > 21) AS BIGINT) FROM md_ledger_account_s
+UNION ALL
+SELECT 'md_ledger_account_s', 'max_length', 'ledger1_account_name', CAST(count(*) FILTER (WHERE length(ledger1_account_name) > 47) AS BIGINT) FROM md_ledger_account_s
+UNION ALL
 SELECT 'md_ledger_account_s', 'max_length', 'ledger_account_name', CAST(count(*) FILTER (WHERE length(ledger_account_name) > 153) AS BIGINT) FROM md_ledger_account_s
 UNION ALL
 SELECT 'md_ledger_account_s', 'max_length', 'characteristic', CAST(count(*) FILTER (WHERE length(characteristic) > 1) AS BIGINT) FROM md_ledger_account_s
