@@ -23,8 +23,8 @@ RECORDS = pa.schema(
     + [(c, pa.string()) for c in ("record_type", "record_id", "url", "refers_to")]
     + [("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()), ("problem", pa.string())]
 )
-#: Where a record can begin: a gzip member, or a version line at the head of a line.
-START = re.compile(rb"\x1f\x8b\x08|(?:(?<=\n)|\A)WARC/1\.[01]\r\n")
+#: Where a record can begin: a gzip member or a version line.
+START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 
 
 def write_warc(pages: DataFrame, path: str, least: int = 100, file_bytes: int = 16 << 20) -> None:
