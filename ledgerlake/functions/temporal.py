@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.codes import OPEN_END
@@ -99,6 +99,35 @@ def latest_per_day(
     return picked.select(key, day, *[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
+def without_overlaps(versions: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """``versions`` cut so that each day keeps only the version that counts on it, the one with the latest start.
+
+    Returns one row per longest run of days on which the same version counts,
+    dated from the run's first to its last day. ``versions`` holds one row per
+    key and start. Versions that never count, or hold no day, disappear.
+    """
+    held = versions.filter(F.col(start) <= F.col(end))
+    by_day = Window.partitionBy(key).orderBy("_from")
+    cuts = held.select(key, F.explode(F.array(F.col(start), F.date_add(end, 1))).alias("_from")).distinct()
+    spans = cuts.withColumn("_to", F.date_sub(F.lead("_from").over(by_day), 1)).filter("_to is not null")
+    counting = (
+        spans.join(held.select(key, F.col(start).alias("_start"), F.col(end).alias("_end")), key)
+        .filter(F.col("_from").between(F.col("_start"), F.col("_end")))
+        .groupBy(key, "_from", "_to")
+        .agg(F.max("_start").alias("_start"))
+    )
+    goes_on = (F.lag("_start").over(by_day) == F.col("_start")) & (F.lag("_to").over(by_day) == F.date_sub("_from", 1))
+    runs = (
+        counting.withColumn("_new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+        .withColumn("_run", F.sum("_new").over(by_day))
+        .groupBy(key, "_run", "_start")
+        .agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+    )
+    dated = {start: "_from", end: "_to"}
+    joined = runs.join(held.withColumn("_start", F.col(start)), [key, "_start"])
+    return joined.select(*(F.col(dated[c]).alias(c) if c in dated else F.col(c) for c in versions.columns))
+
+
 def attach_valid_version(
     facts: DataFrame,
     versions: DataFrame,

@@ -20,7 +20,7 @@ from ledgerlake.schemas import (
     MD_LEDGER_ACCOUNT_S,
     PRODUCT,
 )
-from ledgerlake.sources.feeds import FeedSpec, load_feed, load_feeds, normalize_codes_transform
+from ledgerlake.sources.feeds import FeedSpec, LoadResult, load_feed, load_feeds, load_text_feed, normalize_codes_transform
 from ledgerlake.sources.tables import SourceTables, Warehouse
 
 # How each feed is loaded: key-last upserts, except postings (identical rows
@@ -33,11 +33,15 @@ CURRENCY_FEED = FeedSpec(
 )
 RATE_FEED = FeedSpec(MD_EXCHANGE_RATE_D, "md_exchange_rate_d", encoding="ISO-8859-1")
 LEDGER_FEED = FeedSpec(MD_LEDGER_ACCOUNT_S, "md_ledger_account_s")
-DEAL_FEED = FeedSpec(DEAL_INFO, "deal_info", sep=",")
-PRODUCT_FEED = FeedSpec(PRODUCT, "product", mode="reload", sep=",")
+DEAL_FEED = FeedSpec(DEAL_INFO, "deal_info", sep=",", encoding="cp1252")
+PRODUCT_FEED = FeedSpec(PRODUCT, "product", mode="reload", sep=",", encoding="cp1252")
 
 LEDGER_JOB = (BALANCE_FEED, POSTING_FEED, ACCOUNT_FEED, RATE_FEED, LEDGER_FEED)
 LOAN_JOB = (DEAL_FEED, PRODUCT_FEED)
+# As delivered in text files, the ledger job also loads the currencies.
+TEXT_LEDGER_JOB = (BALANCE_FEED, POSTING_FEED, ACCOUNT_FEED, CURRENCY_FEED, RATE_FEED, LEDGER_FEED)
+# Columns that date a stored row, one of which every feed table has.
+DATED_BY = ("on_date", "oper_date", "data_actual_date", "start_date", "effective_from_date")
 
 
 def _load_one(spark: SparkSession, source_dir: str, spec: FeedSpec, label: str) -> DataFrame:
@@ -61,6 +65,45 @@ def load_rate_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load_one(spark, source_dir, RATE_FEED, "load-rate-feed")
 
 
+def load_currency_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the currency feed with normalised numeric codes: last delivery per key, upsert, logged."""
+    return _load_one(spark, source_dir, CURRENCY_FEED, "load-currency-feed")
+
+
+def load_text_deliveries(warehouse: Warehouse, log: RunLog, folder: str) -> DataFrame:
+    """Load every feed from its text file ``folder/<feed>``, ledger feeds before loan feeds, and profile each load.
+
+    A feed that fails ends its job and keeps the loads before it; the error is
+    in the run log, and the feed has an ``ERROR`` row without counts.
+    """
+    rows = None
+    for job in (TEXT_LEDGER_JOB, LOAN_JOB):
+        for spec in job:
+            try:
+                loaded = load_text_feed(warehouse, log, spec, f"{folder}/{spec.source}")
+            except Exception:
+                failed = warehouse.spark.createDataFrame([(spec.process_name,)], "process_name string").select("process_name", F.lit("ERROR").alias("status"))
+                rows = failed if rows is None else rows.unionByName(failed, allowMissingColumns=True)
+                break
+            row = _load_profile(warehouse, spec, loaded)
+            rows = row if rows is None else rows.unionByName(row, allowMissingColumns=True)
+    return rows
+
+
+def _load_profile(warehouse: Warehouse, spec: FeedSpec, loaded: LoadResult) -> DataFrame:
+    stored = warehouse.read(spec.table)
+    day = next(c for c in DATED_BY if c in stored.columns)
+    nulls = sum((F.count_if(F.col(c).isNull()) for c in stored.columns), F.lit(0).cast("long"))
+    return stored.agg(nulls.alias("null_values"), F.min(day).alias("first_date"), F.max(day).alias("last_date")).select(
+        F.lit(loaded.process_name).alias("process_name"),
+        F.lit("SUCCESS").alias("status"),
+        F.lit(loaded.rows_read).cast("long").alias("rows_read"),
+        F.lit(loaded.rows_dropped).cast("long").alias("rows_dropped"),
+        F.lit(loaded.rows_written).cast("long").alias("rows_loaded"),
+        "null_values", "first_date", "last_date",
+    )
+
+
 def load_ledger_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the chart of ledger accounts: last delivery per key, upsert, logged."""
     return _load_one(spark, source_dir, LEDGER_FEED, "load-ledger-feed")

@@ -30,6 +30,7 @@ JANUARY_END = "2018-01-31"
 REPORT_DATE = "2018-02-01"
 QUARTER_REPORT_DATES = ("2018-02-01", "2018-03-01", "2018-04-01")
 MONTH_END_SNAPSHOTS = ("2018-01-31", "2018-02-28")
+QUARTER_MONTH_ENDS = ("2018-01-31", "2018-02-28", "2018-03-31")
 
 
 class Feeds:
@@ -54,7 +55,7 @@ class Feeds:
     def accounts(self) -> DataFrame:
         return as_loaded(self.raw("md_account_d"), MD_ACCOUNT_D.key)
 
-    @property
+    @cached_property
     def rates(self) -> DataFrame:
         return as_loaded(self.raw("md_exchange_rate_d"), MD_EXCHANGE_RATE_D.key)
 

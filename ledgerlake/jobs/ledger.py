@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.audit import RunLog
-from ledgerlake.functions.temporal import DateLike, as_date, lit_date
+from ledgerlake.functions.temporal import DateLike, as_date, lit_date, without_overlaps
 from ledgerlake.jobs.inputs import (
     JANUARY_END,
     MONTH_END_SNAPSHOTS,
     PERIOD_END,
     PERIOD_START,
+    QUARTER_MONTH_ENDS,
     QUARTER_REPORT_DATES,
     REPORT_DATE,
     SNAPSHOT_DATE,
@@ -27,7 +28,7 @@ from ledgerlake.jobs.inputs import (
 )
 from ledgerlake.plans import ledger as L
 from ledgerlake.plans import reports as R
-from ledgerlake.schemas import ACCOUNT_BALANCE, ACCOUNT_TURNOVER, F101, F101_COLUMNS
+from ledgerlake.schemas import ACCOUNT_BALANCE, ACCOUNT_TURNOVER, F101, F101_COLUMNS, MD_ACCOUNT_D
 from ledgerlake.sources.tables import Warehouse
 
 
@@ -80,6 +81,16 @@ class MonthEnd:
             lambda: self.warehouse.replace_slices(ACCOUNT_BALANCE, df, _days(lo, hi)),
         )
 
+    def correct(self, snapshot_date: DateLike) -> int:
+        """Put the delivered balances of a day in place of the stored ones; other accounts keep theirs."""
+        given = L.opening_balances(self.feeds.balances, self.feeds.accounts, self.feeds.rates, snapshot_date)
+        stored = self.warehouse.read(ACCOUNT_BALANCE).filter(F.col("on_date") == lit_date(snapshot_date))
+        day = stored.join(given, "account_rk", "left_anti").select(*L.BALANCE_COLUMNS).unionByName(given)
+        return self.log.run(
+            "DM.DM_ACCOUNT_BALANCE_F",
+            lambda: self.warehouse.replace_slices(ACCOUNT_BALANCE, day, [as_date(snapshot_date)], reads_target=True),
+        )
+
     def recompute_after_late_postings(self, late_days, end: DateLike) -> None:
         """Recompute turnover of the late days and balances from the earliest of them to ``end``.
 
@@ -233,6 +244,48 @@ def backfill_balances_day_by_day(
     return job.stored(ACCOUNT_BALANCE).select(*L.BALANCE_COLUMNS)
 
 
+def daily_balances_from_month(
+    spark: SparkSession, source_dir: str, month_end: DateLike = JANUARY_END, end: DateLike = "2018-02-28"
+) -> DataFrame:
+    """Balances after ``month_end`` up to ``end`` (February 2018 by default), from its stored and then corrected balances."""
+    job = _stored_marts(spark, source_dir, "balances-from-month", month_end)
+    job.correct(month_end)
+    job.turnover(_after(month_end), end)
+    job.balances(_after(month_end), end)
+    return job.stored(ACCOUNT_BALANCE).filter(F.col("on_date") > lit_date(month_end)).select(*L.BALANCE_COLUMNS)
+
+
+def restate_reports(job: MonthEnd, corrected: Feeds, report_dates=QUARTER_REPORT_DATES, snapshot_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
+    """Compute the marts and reports of ``job``, then again from ``corrected`` feeds; returns the report figures that changed."""
+    last = max(R.report_period(d)[1] for d in report_dates)
+
+    def run() -> None:
+        job.seed(snapshot_date)
+        job.turnover(_after(snapshot_date), last)
+        job.balances(_after(snapshot_date), last)
+        job.reports(report_dates)
+
+    run()
+    job.warehouse.save_report("f101_before", job.stored(F101))
+    job.feeds = corrected
+    run()
+    return R.changed_figures(job.warehouse.report("f101_before"), job.stored(F101))
+
+
+def resolve_account_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite the account table so that no day has two versions of an account."""
+    warehouse = Warehouse.fresh(spark, "account-versions")
+    single = without_overlaps(Feeds(spark, source_dir).accounts, "account_rk", "data_actual_date", "data_actual_end_date")
+    RunLog(warehouse).run(MD_ACCOUNT_D.process_name, lambda: warehouse.overwrite(MD_ACCOUNT_D, single))
+    return warehouse.read(MD_ACCOUNT_D)
+
+
+def revalue_currency_balances(spark: SparkSession, source_dir: str, dates=QUARTER_MONTH_ENDS) -> DataFrame:
+    """Foreign-currency balances at each month-end's rate, against the rouble value in the mart."""
+    job = _stored_marts(spark, source_dir, "revalued-balances", max(dates))
+    return L.revalued_balances(job.stored(ACCOUNT_BALANCE), job.feeds.accounts, job.feeds.rates, dates)
+
+
 # -- reports on the in-memory chain -------------------------------------------
 
 
@@ -242,6 +295,14 @@ def account_statement_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.statement_lines(f.postings, f.accounts, f.rates)
 
 
+def ledger_correspondence(
+    spark: SparkSession, source_dir: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """Monthly turnover between ledger accounts over a period (the first quarter of 2018 by default)."""
+    f = Feeds(spark, source_dir)
+    return L.correspondence(f.postings, f.accounts, f.rates, start, end)
+
+
 def negative_balances(
     spark: SparkSession, source_dir: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
 ) -> DataFrame:

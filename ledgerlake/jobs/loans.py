@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlake.audit import RunLog
+from ledgerlake.jobs.inputs import QUARTER_MONTH_ENDS, Feeds
 from ledgerlake.operators.dedup import as_loaded, keep_first
 from ledgerlake.operators.quality import duplicate_keys
 from ledgerlake.plans import loans as LN
@@ -136,3 +137,8 @@ def dedup_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.overwrite(CLIENT, cleaned, reads_target=True)
     return wh.read(CLIENT)
 
+
+def loan_holiday_portfolio(spark: SparkSession, source_dir: str, dates=QUARTER_MONTH_ENDS) -> DataFrame:
+    """Share of the portfolio on payment holiday per product and month-end (the first quarter of 2018 by default)."""
+    f = Feeds(spark, source_dir)
+    return LN.holiday_portfolio(f.deals, f.raw("loan_holiday"), f.products, dates)

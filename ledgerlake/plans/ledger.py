@@ -22,12 +22,13 @@ Shuffle plan at scale:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.codes import ASSET, LIABILITY
-from ledgerlake.functions.money import MONEY, convert, money_sum, to_money, to_rate
+from ledgerlake.functions.codes import ASSET, LIABILITY, is_rouble, ledger_account
+from ledgerlake.functions.money import MONEY, MONEY_WIDE, convert, money_sum, to_money, to_rate
 from ledgerlake.functions.temporal import (
     DateLike,
     as_date,
@@ -296,6 +297,94 @@ def next_balances(previous: DataFrame, turnover: DataFrame, accounts: DataFrame,
     return daily_balances(seed, turnover, accounts, d, d, include_seed=False)
 
 
+def _rated_account_days(legs: DataFrame, accounts: DataFrame, rates: DataFrame, columns: list[str]) -> DataFrame:
+    """Per account and day of ``legs``, ``columns`` of the valid account version and its currency's rate."""
+    days = attach_valid_version(
+        legs.select("account_rk", "oper_date").distinct(),
+        accounts,
+        "account_rk",
+        "oper_date",
+        "account_rk",
+        "data_actual_date",
+        "data_actual_end_date",
+        columns,
+        facts_unique=True,
+    )
+    return attach_valid_version(
+        days,
+        rates.filter(F.col("data_actual_end_date").isNotNull()),
+        "currency_rk",
+        "oper_date",
+        "currency_rk",
+        "data_actual_date",
+        "data_actual_end_date",
+        ["reduced_cource"],
+    )
+
+
+def correspondence(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, start: DateLike, end: DateLike
+) -> DataFrame:
+    """Postings and roubles moved per month between each debited and credited ledger account.
+
+    A side whose account has no valid version on the day has a null ledger
+    account. Each leg is converted and rounded by itself, as in statement lines.
+    """
+    period = distinct_rows(postings.filter(F.col("oper_date").between(lit_date(start), lit_date(end))))
+    sides = F.array(*(F.struct("oper_date", F.col(f"{s}_account_rk").alias("account_rk")) for s in ("debet", "credit")))
+    days = _rated_account_days(period.select(F.inline(sides)), accounts, rates, ["currency_rk", "account_number"])
+
+    def side(s: str) -> DataFrame:
+        return days.select(
+            "oper_date",
+            F.col("account_rk").alias(f"{s}_account_rk"),
+            ledger_account("account_number").alias(f"{s}_ledger_account"),
+            to_rate("reduced_cource").alias(f"_{s}_rate"),
+        )
+
+    def roubles(s: str) -> F.Column:
+        total = F.sum(convert(to_money(f"{s}_amount"), F.col(f"_{s}_rate")))
+        return F.coalesce(total, F.lit(0)).cast(MONEY_WIDE).alias(f"{s}_amount_rub")
+
+    both = period
+    for s in ("debet", "credit"):
+        both = both.join(side(s), ["oper_date", f"{s}_account_rk"], "left")
+    return both.groupBy(F.trunc("oper_date", "month").alias("month"), "debet_ledger_account", "credit_ledger_account").agg(
+        F.count(F.lit(1)).alias("postings"), roubles("debet"), roubles("credit")
+    )
+
+
+def revalued_balances(balances: DataFrame, accounts: DataFrame, rates: DataFrame, dates: Sequence[DateLike]) -> DataFrame:
+    """Balances of foreign-currency accounts on ``dates`` at the rate of the day, against their stored rouble value.
+
+    An account is foreign unless its version valid on the day is in roubles.
+    Without a rate there is nothing to revalue, and the new value is null.
+    """
+    held = attach_valid_version(
+        balances.filter(F.col("on_date").isin([as_date(d) for d in dates])).select(*BALANCE_COLUMNS),
+        accounts,
+        "account_rk",
+        "on_date",
+        "account_rk",
+        "data_actual_date",
+        "data_actual_end_date",
+        ["currency_rk", "currency_code", "data_actual_date"],
+        facts_unique=True,
+    )
+    foreign = F.col("data_actual_date").isNotNull() & ~F.coalesce(is_rouble("currency_code"), F.lit(False))
+    days = daily_rates(rates, min(map(as_date, dates)), max(map(as_date, dates)))
+    revalued = F.when(F.col("rate").isNotNull(), convert(F.col("balance_out"), F.col("rate")))
+    return (
+        held.filter(foreign)
+        .join(days, ["currency_rk", "on_date"], "left")
+        .withColumn("revalued_rub", revalued)
+        .select(
+            "on_date", "account_rk", "currency_rk", "balance_out", "balance_out_rub", "rate", "revalued_rub",
+            (F.col("revalued_rub") - F.col("balance_out_rub")).cast(MONEY).alias("difference"),
+        )
+    )
+
+
 def statement_lines(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Every leg of every distinct posting, with the account currency and rouble amount.
 
@@ -321,27 +410,7 @@ def statement_lines(postings: DataFrame, accounts: DataFrame, rates: DataFrame)
             )
         ),
     )
-    days = attach_valid_version(
-        legs.select("account_rk", "oper_date").distinct(),
-        accounts,
-        "account_rk",
-        "oper_date",
-        "account_rk",
-        "data_actual_date",
-        "data_actual_end_date",
-        ["currency_rk"],
-        facts_unique=True,
-    )
-    rated = attach_valid_version(
-        days,
-        rates.filter(F.col("data_actual_end_date").isNotNull()),
-        "currency_rk",
-        "oper_date",
-        "currency_rk",
-        "data_actual_date",
-        "data_actual_end_date",
-        ["reduced_cource"],
-    )
+    rated = _rated_account_days(legs, accounts, rates, ["currency_rk"])
     out = legs.join(rated, ["account_rk", "oper_date"], "left")
     return out.select(
         "oper_date",

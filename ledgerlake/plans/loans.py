@@ -8,9 +8,13 @@ the holiday, so a deal version without holiday keeps null dates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import MONEY_WIDE, to_money
+from ledgerlake.functions.temporal import DateLike, lit_date
 from ledgerlake.operators.dedup import keep_first
 from ledgerlake.operators.quality import duplicate_keys, not_in, period_profile
 from ledgerlake.schemas import LOAN_HOLIDAY_INFO_COLUMNS
@@ -128,3 +132,34 @@ def loan_duplicate_keys(deals: DataFrame, holidays: DataFrame, products: DataFra
         .unionByName(part(holidays, SOURCE_NAMES["holidays"], "deal_rk"))
         .unionByName(part(products, SOURCE_NAMES["products"], "product_rk"))
     )
+
+
+def holiday_portfolio(deals: DataFrame, holidays: DataFrame, products: DataFrame, dates: Sequence[DateLike]) -> DataFrame:
+    """Deals and money per product on each of ``dates``, in all and on payment holiday.
+
+    Deals and products count by the version valid on the date, of several the
+    latest. A deal is on holiday while any valid holiday row covers the date,
+    up to its actual finish or, while it runs, its planned one.
+    """
+    def valid_on(df: DataFrame) -> DataFrame:
+        days = F.filter(F.array(*map(lit_date, dates)), lambda d: d.between(F.col("effective_from_date"), F.col("effective_to_date")))
+        return df.withColumn("report_date", F.explode(days))
+
+    latest = lambda *columns: F.max_by(F.struct(*columns), F.col("effective_from_date"))
+    held = valid_on(deals).groupBy("deal_rk", "report_date").agg(latest("product_rk", "deal_sum").alias("_deal"))
+    names = valid_on(products).groupBy("product_rk", "report_date").agg(latest("product_name")["product_name"].alias("product_name"))
+    finish = F.coalesce("loan_holiday_fact_finish_date", "loan_holiday_finish_date")
+    paused = valid_on(holidays).filter(F.col("report_date").between(F.col("loan_holiday_start_date"), finish)).select("deal_rk", "report_date").distinct()
+    lent = to_money("deal_sum")
+    total = lambda amount, name: F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_WIDE).alias(name)
+    return (
+        held.join(paused.withColumn("_paused", F.lit(True)), ["deal_rk", "report_date"], "left")
+        .select("report_date", "_deal.*", "_paused")
+        .groupBy("report_date", "product_rk")
+        .agg(
+            F.count(F.lit(1)).alias("deals"), total(lent, "deal_sum"),
+            F.count("_paused").alias("holiday_deals"), total(F.when(F.col("_paused"), lent), "holiday_sum"),
+        )
+        .join(names, ["report_date", "product_rk"], "left")
+        .select("report_date", "product_rk", "product_name", "deals", "deal_sum", "holiday_deals", "holiday_sum")
+    )

@@ -296,3 +296,36 @@ def snapshot_reconciliation(snapshots: DataFrame, balances: DataFrame, dates: Se
         (F.col("computed_balance") - F.col("snapshot_balance")).cast(MONEY).alias("difference"),
         status.alias("status"),
     )
+
+
+REPORT_KEY = ("from_date", "chapter", "ledger_account", "characteristic")
+
+
+def _side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Report rows of two tables matched on their key, null matching null, as structs ``a`` and ``b``."""
+    a, b = (df.select(F.struct(*F101_COLUMNS).alias(n)) for df, n in ((first, "a"), (second, "b")))
+    same = F.lit(True)
+    for c in REPORT_KEY:
+        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    return a.join(b, same, "full_outer")
+
+
+def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each figure of Form 101 that differs between two computations of it, with both values."""
+    figures = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(f"a.{c}").alias("old_value"), F.col(f"b.{c}").alias("new_value")) for c in F101_COLUMNS[5:]))
+    keys = [F.coalesce(f"b.{c}", f"a.{c}").alias(c) for c in REPORT_KEY]
+    rows = _side_by_side(before, after).select(*keys, F.inline(figures)).filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return rows.withColumn("difference", (F.col("new_value") - F.col("old_value")).cast(MONEY))
+
+
+def compared_cells(exported: DataFrame, imported: DataFrame) -> DataFrame:
+    """Per report column, the rows of two report tables and the cells that differ; empty text counts as null."""
+    blank = lambda df: df.select(*(F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes))
+    rows = _side_by_side(blank(exported), blank(imported))
+    paired = F.col("a").isNotNull() & F.col("b").isNotNull()
+    counts = rows.agg(
+        F.count("a").alias("exported_rows"), F.count("b").alias("imported_rows"),
+        *(F.count_if(~(paired & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")))).alias(f"_{c}") for c in F101_COLUMNS),
+    )
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"_{c}").alias("differing_cells")) for c in F101_COLUMNS))
+    return counts.select("exported_rows", "imported_rows", F.inline(cells)).select("column_name", "exported_rows", "imported_rows", "differing_cells")

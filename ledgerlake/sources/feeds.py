@@ -30,6 +30,7 @@ from pyspark.sql.types import DateType
 from ledgerlake.audit import RunLog
 from ledgerlake.functions.codes import FEED_DATE_FORMATS, normalize_currency_code, parse_date
 from ledgerlake.operators.dedup import FEED_ROW, as_loaded, distinct_rows
+from ledgerlake.operators.quality import constraint_violations
 from ledgerlake.schemas import TableSpec
 from ledgerlake.sources.tables import Warehouse
 
@@ -44,6 +45,18 @@ class MissingColumnsError(ValueError):
         super().__init__("feed lacks required columns: " + ", ".join(self.missing))
 
 
+class BrokenRulesError(ValueError):
+    """A delivery holds rows that the stored table's declared rules forbid."""
+
+
+def require_rules(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """``df`` unchanged when every row keeps the rules of ``spec``; otherwise raise naming the broken ones."""
+    broken = constraint_violations(df, spec).filter("violations > 0").orderBy("rule", "column_name").collect()
+    if broken:
+        raise BrokenRulesError(f"{spec.name}: " + "; ".join(f"{r['rule']} {r['column_name']}: {r['violations']} rows" for r in broken))
+    return df
+
+
 def lower_headers(df: DataFrame) -> DataFrame:
     """Lower-case every column name."""
     return df.toDF(*[c.lower() for c in df.columns])
@@ -147,6 +160,7 @@ class FeedSpec:
     sep: str = ";"
     encoding: str = "UTF-8"
     date_formats: Sequence[str] = FEED_DATE_FORMATS
+    guarded: bool = False  # refuse the whole delivery if a row breaks the table's rules
 
     @property
     def process_name(self) -> str:
@@ -197,6 +211,8 @@ def load_feed(warehouse: Warehouse, run_log: RunLog, spec: FeedSpec, feed: DataF
 
     def step() -> int:
         obs = Observation(f"feed_{spec.table.name}")
+        if spec.guarded:
+            require_rules(prepare(spec, feed), spec.table)
         rows = prepare(spec, feed.observe(obs, F.count(F.lit(1)).alias("rows")))
         if spec.mode == "reload":
             if feed.limit(1).count() == 0:
