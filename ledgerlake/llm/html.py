@@ -38,11 +38,11 @@ def _is_aside(name: str, attributes: str) -> bool:
 
 
 def text_lines(page: str) -> list[tuple[str, int]]:
-    """The page's lines, one per block, with the text length outside links; empty lines stand between far blocks.
+    """The page's lines, one per block, with their length; empty lines stand between far blocks.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments
     leave ``WINDOW`` empty lines, but none within an article, whose parts
-    belong together. Where a page has an ``article`` or ``main`` element, text
+    belong together. Text in links counts only within one. Where a page has an ``article`` or ``main`` element, text
     outside it is left out.
     """
     scoped = re.search(r"<(article|main)\b", page, re.I) is not None
@@ -56,7 +56,7 @@ def text_lines(page: str) -> list[tuple[str, int]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text or not inside:
-            lines.append((text, min(plain, len(text))))
+            lines.append((text, len(text) if inside else min(plain, len(text))))
         lines.extend([("", 0)] * (0 if inside else empty))
         plain = 0
 
