@@ -146,14 +146,16 @@ def similar_groups(docs: DataFrame, percent: int = 75, tiles: int = 40) -> DataF
     crowd = entries.groupBy("mark").agg(F.sum("n").alias("crowd"))
     entries = stored(entries.drop("n").join(crowd, "mark"))
     sets = stored(_sets(docs, entries.select("mark").distinct()))
-    links, roots = None, None
+    roots = None
     for pairs_of in (_with_best, _with_each, _across):
         labelled = entries.withColumn("root", F.col("mark"))
         if roots is not None:
             labelled = entries.join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
-        found = stored(_links(pairs_of(labelled, nodes, percent), sets, percent))
-        links = found if links is None else links.unionAll(found)
-        roots = stored(components(links))
+        links = stored(_links(pairs_of(labelled, nodes, percent), sets, percent))
+        if roots is None:
+            roots = stored(components(links))
+        elif not links.isEmpty():
+            roots = stored(components(links.unionAll(roots)))
     named = nodes.join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     classes = named.join(names, "root").select("low", "high", "n_shingles", "component_id", F.col("root").alias("group"))
