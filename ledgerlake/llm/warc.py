@@ -100,6 +100,21 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
     }
 
 
+def _member(data: bytes, at: int, step: int = 1 << 16) -> tuple[int, bytes] | str:
+    """The gzip member at ``at`` as (its end, its content), or what is wrong with it.
+
+    Fed in small steps, so that reading a member never copies the rest of the archive.
+    """
+    member, parts, view = zlib.decompressobj(31), [], memoryview(data)
+    try:
+        while at < len(data) and not member.eof:
+            parts.append(member.decompress(view[at : at + step]))
+            at = min(at + step, len(data))
+    except zlib.error:
+        return "member damaged"
+    return (at - len(member.unused_data), b"".join(parts)) if member.eof else "member cut off"
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """Records of an archive in order, and a ``gap`` for each stretch of bytes that holds none.
 
@@ -112,14 +127,10 @@ def salvage(data: bytes) -> Iterator[dict]:
         found, end, problem = [], at, "no record here"
         if START.match(data, at):
             if data[at] == 0x1F:
-                member = zlib.decompressobj(31)
-                try:
-                    inner = member.decompress(data[at:])
-                    problem = "member cut off" if not member.eof else None
-                except zlib.error:
-                    problem = "member damaged"
+                got = _member(data, at)
+                problem = got if isinstance(got, str) else None
                 if problem is None:
-                    end = len(data) - len(member.unused_data)
+                    end, inner = got
                     found = [r for r in salvage(inner)] if inner.startswith(b"WARC/") else []
                     problem = None if found and all(r["record_type"] != "gap" for r in found) else "member without a valid record"
             else:
