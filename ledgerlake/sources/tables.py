@@ -94,7 +94,9 @@ class Warehouse:
             try:
                 self.spark.read.schema(spec.schema).parquet(self.path(spec))
                 return True
-            except AnalysisException:
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 return False
 
     def read(self, spec: TableSpec) -> DataFrame:
