@@ -16,7 +16,14 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]){11})",
+}
+#: Length of an account number -> the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
 }
 #: Kind -> score without context, and the words nearby that raise it.
 SCORES = {
@@ -52,6 +59,38 @@ def mod97(iban: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), step) == 1
 
 
+def _ibans(heads: Column, text: Column) -> Column:
+    """Account numbers that begin at ``heads``, the spans of country codes with check digits.
+
+    Capitals and digits that follow a number look like more of it, so mod-97
+    decides where it ends: at the length its country uses or else at the last
+    word end that passes.
+    """
+
+    def ended(head: Column) -> Column:
+        # At most 34 characters with single spaces between them, and the one after.
+        return bound(F.substring(text, head["start"] + 1, 68), lambda near: bound(F.regexp_extract(near, r"^[A-Z0-9](?:\x20?[A-Z0-9]){14,33}+", 0), lambda run: longest(head, near, run)))
+
+    def longest(head: Column, near: Column, run: Column) -> Column:
+        usual = F.lit(0)
+        for length, countries in IBAN_COUNTRIES.items():
+            usual = F.when(F.substring(run, 1, 2).isin(*countries.split()), length).otherwise(usual)
+
+        def tried(end: Column) -> Column:
+            value = F.substring(run, F.lit(1), end)
+            fits = F.length(F.replace(value, F.lit(" "), F.lit(""))) == usual
+            return F.struct(fits.alias("fits"), end.alias("length"), value.alias("value"), F.regexp_like(F.substring(near, end + 1, F.lit(1)), F.lit("[A-Za-z0-9]")).alias("inside"))
+
+        ends = F.transform(F.sequence(F.lit(15), F.length(run)), tried)
+        possible = lambda e: ~e["value"].endswith(" ") & (F.length(F.replace(e["value"], F.lit(" "), F.lit(""))) >= 15) & (e["fits"] | ~e["inside"])
+        best = F.array_max(F.filter(ends, lambda e: possible(e) & mod97(e["value"])))
+        return bound(best, lambda b: F.when(b.isNotNull(), F.struct(head["rank"].alias("rank"), head["kind"].alias("kind"), head["start"].alias("start"), (head["start"] + b["length"]).alias("end"), b["value"].alias("value"))))
+
+    found = F.filter(F.transform(heads, ended), lambda s: s.isNotNull())
+    last_end = lambda kept: F.coalesce(F.get(kept, F.size(kept) - 1)["end"], F.lit(0))
+    return F.aggregate(found, F.filter(heads, lambda _: F.lit(False)), lambda kept, s: F.when(s["start"] >= last_end(kept), F.concat(kept, F.array(s))).otherwise(kept))
+
+
 def _confirmed(kind: str):
     def short_parts(value: Column) -> Column:
         return F.forall(F.split(value, r"\."), lambda p: p.cast("double") <= 255)
@@ -64,7 +103,7 @@ def _confirmed(kind: str):
         "ip": short_parts,
         "card": card,
         "phone": lambda value: F.length(_digits(value)).between(9, 15),
-        "iban": mod97,
+        "iban": None,
     }[kind]
 
 
@@ -77,7 +116,8 @@ def find_pii(docs: DataFrame) -> DataFrame:
     replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = F.concat(*(match_spans(text, kind, i, pattern, _confirmed(kind)) for i, (kind, pattern) in enumerate(PATTERNS.items())))
+    spans = {kind: match_spans(text, kind, i, pattern, _confirmed(kind)) for i, (kind, pattern) in enumerate(PATTERNS.items())}
+    found = F.concat(*(spans | {"iban": bound(spans["iban"], lambda heads: _ibans(heads, text))}).values())
 
     def scored(s: Column) -> Column:
         begin = F.greatest(s["start"] - CONTEXT, F.lit(0))
