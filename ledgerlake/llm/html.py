@@ -27,6 +27,8 @@ ASIDE_WORDS = frozenset(
 )
 HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WINDOW = 3
+#: How much more text in an ``article`` or ``main`` element counts than other text.
+ARTICLE_WEIGHT = 10
 
 
 def _is_aside(name: str, attributes: str) -> bool:
@@ -37,16 +39,14 @@ def _is_aside(name: str, attributes: str) -> bool:
     return any(w in ASIDE_WORDS for h in HINT.findall(attributes) for w in re.split(r"[^a-z]+", h.lower()))
 
 
-def text_lines(page: str) -> list[tuple[str, int]]:
-    """The page's lines, one per block, with their length; empty lines stand between far blocks.
+def text_lines(page: str) -> list[tuple[str, int, bool]]:
+    """The page's lines, one per block: text, length, and whether an ``article`` or ``main`` element holds it.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments
-    leave ``WINDOW`` empty lines, but none within an article, whose parts
-    belong together. Text in links counts only within one. Where a page has an ``article`` or ``main`` element, text
-    outside it is left out.
+    leave ``WINDOW`` empty lines, as do the borders of an article. Text in
+    links counts only within one.
     """
-    scoped = re.search(r"<(article|main)\b", page, re.I) is not None
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     plain = link = inside = depth = at = 0
     skipped = ""
@@ -55,14 +55,13 @@ def text_lines(page: str) -> list[tuple[str, int]]:
         nonlocal plain
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text or not inside:
-            lines.append((text, len(text) if inside else min(plain, len(text))))
-        lines.extend([("", 0)] * (0 if inside else empty))
+        lines.append((text, len(text) if inside else min(plain, len(text)), inside > 0))
+        lines.extend([("", 0, inside > 0)] * empty)
         plain = 0
 
     def add(text: str) -> None:
         nonlocal plain
-        if text and not skipped and (inside or not scoped):
+        if text and not skipped:
             parts.append(text)
             plain += 0 if link else len(text.strip())
 
@@ -107,22 +106,26 @@ def main_text(page: str | None) -> str:
 
     The lengths of ``WINDOW`` neighbouring lines are summed. A stretch begins
     where the sum leaves zero and ends where it returns there; those that rise
-    to half of the page's highest sum hold the main text.
+    to half of the page's highest sum hold the main text. In this comparison
+    text of an article counts ``ARTICLE_WEIGHT`` times: against text outside,
+    and for its own shorter parts against its longest.
     """
     lines = text_lines(page or "")
-    sums = [sum(n for _, n in lines[max(0, i - WINDOW + 1) : i + 1]) for i in range(len(lines) + WINDOW)]
-    top, kept, start = max(sums, default=0), [], 0
-    while top and start < len(lines):
+    sums = [sum(n for _, n, _ in lines[max(0, i - WINDOW + 1) : i + 1]) for i in range(len(lines) + WINDOW)]
+    top, stretches, start = {True: 0, False: 0}, [], 0
+    while start < len(lines):
         if not sums[start]:
             start += 1
             continue
         end = start
         while sums[end]:
             end += 1
-        if 2 * max(sums[start:end]) >= top:
-            kept += [text for text, _ in lines[start:end] if text]
+        inside, height = lines[start][2], max(sums[start:end])
+        top[inside] = max(top[inside], height)
+        stretches.append((inside, height, [text for text, _, _ in lines[start:end] if text]))
         start = end
-    return " ".join(kept)
+    least = {True: max(top.values()) / ARTICLE_WEIGHT, False: max(top[False], top[True] * ARTICLE_WEIGHT)}
+    return " ".join(text for inside, height, texts in stretches if 2 * height >= least[inside] for text in texts)
 
 
 @F.pandas_udf(StringType())
