@@ -60,22 +60,25 @@ class TokenRollup:
         other is inserted; deleting an unknown one does nothing. Nulls in
         source and lang are groups of their own and a null text has 0 tokens.
         Rows that repeat a doc_id within a batch are one document and must
-        agree; of differing ones that with the largest hash is taken. Other
-        columns are ignored.
+        agree; of differing ones that with the largest hash is taken. Rows
+        without a doc_id are told apart by their text instead: each text is a
+        document, which a later row with the same text revises or deletes.
+        Other columns are ignored.
         """
         gone = F.coalesce(F.col("deleted"), F.lit(False)) if "deleted" in changed.columns else F.lit(False)
         key = [F.col(c).cast("string").alias(c) for c in ("source", "lang")]
-        live = changed.where(~gone).select(
-            F.col("doc_id").cast("long").alias("doc_id"), row_mark().alias("mark"), *key, token_count(F.col("text"), ranks).alias("tokens")
-        )
+        changed = changed.withColumn("doc_id", F.col("doc_id").cast("long"))
+        unnamed = F.when(F.col("doc_id").isNull(), F.col("mark")).alias("unnamed")
+        live = changed.where(~gone).select("doc_id", row_mark().alias("mark"), *key, token_count(F.col("text"), ranks).alias("tokens"))
         new = (
-            live.groupBy("doc_id").agg(F.max(F.struct("mark", "source", "lang", "tokens")).alias("d"))
+            live.groupBy("doc_id", unnamed).agg(F.max(F.struct("mark", "source", "lang", "tokens")).alias("d"))
             .select("doc_id", "d.mark", "d.source", "d.lang", F.lit(tokenizer).alias("tokenizer"), F.lit(1).cast("long").alias("documents"), "d.tokens")
         )
         out = new
         if batch_before := self._before(batch):
-            ids = changed.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-            held = batch_before.where(F.col("tokenizer") == tokenizer).join(ids, "doc_id", "left_semi")
+            ids = changed.select("doc_id", row_mark().alias("mark")).select("doc_id", unnamed).distinct()
+            same = [F.col(f"h.{c}").eqNullSafe(F.col(f"i.{c}")) for c in ("doc_id", "unnamed")]
+            held = batch_before.where(F.col("tokenizer") == tokenizer).select("*", unnamed).alias("h").join(ids.alias("i"), same, "left_semi")
             old = (
                 held.groupBy("doc_id", "mark", *KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
                 .where("documents <> 0").withColumns({c: -F.col(c) for c in ("documents", "tokens")})
