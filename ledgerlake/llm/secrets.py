@@ -11,15 +11,16 @@ from ledgerlake.sources.tables import SourceTables
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-#: Tokens worth testing: 20 characters or more, with a digit and a letter.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+=*+"
+#: Tokens to test: 12 characters or more, as a shorter random one seldom differs enough from prose.
+TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}+=*+"
+MIXED = r"^(?=.*[0-9]).*[A-Za-z]"
 #: Pattern of an encoding -> size of its alphabet; the first that fits a token is taken.
-ENCODINGS = {r"^([0-9a-f]+|[0-9A-F]+)$": 16, r"^[A-Z2-7]+=*$": 32, r"^([0-9a-z]+|[0-9A-Z]+)$": 36, r"^[0-9A-Za-z]+$": 62, r"^.*$": 65}
+ENCODINGS = {r"^([0-9a-f]+|[0-9A-F]+)$": 16, r"^([a-z]+|[A-Z]+)$": 26, r"^[A-Z2-7]+=*$": 32, r"^([0-9a-z]+|[0-9A-Z]+)$": 36, r"^[A-Za-z]+$": 52, r"^[0-9A-Za-z]+$": 62, r"^.*$": 65}
 #: What ordinary tokens (names, paths, numbered words) look like: the chance
 #: that two of their characters agree, that neighbours differ in class (lower,
 #: upper, digit, other), and the serial correlation of the classes.
 PROSE_MATCH, PROSE_TURN, PROSE_SERIAL = 0.075, 0.2, 0.6
-LENGTHS = (20, 32, 48, 72, 128)
+LENGTHS = (16, 20, 32, 48, 72, 128)
 BINS_PER_DECADE, TOP_BIN = 10, 300
 
 
@@ -71,15 +72,17 @@ def randomness(token: Column) -> Column:
     return bound(F.split(token, ""), battery)
 
 
-def _length_class(size: Column) -> Column:
-    return sum((size >= n).cast("int") for n in LENGTHS)
+def _length_class(token: Column) -> Column:
+    """Class by length; tokens without a digit or without a letter have classes of their own, as most are words."""
+    apart = F.when(F.regexp_like(token, F.lit(MIXED)), 0).otherwise(len(LENGTHS) + 1)
+    return sum(((F.length(token) >= n).cast("int") for n in LENGTHS), apart)
 
 
 def _tested(text: Column) -> Column:
     """Token spans of a text with their length class and the bin of their randomness."""
     spans = match_spans(text, "random", 3, TOKEN)
     bin_of = lambda v: F.greatest(F.lit(0), F.least(F.lit(TOP_BIN), F.floor(randomness(v) * BINS_PER_DECADE).cast("int")))
-    return F.transform(spans, lambda s: F.struct(s.alias("span"), _length_class(F.length(s["value"])).alias("length"), bin_of(s["value"]).alias("bin")))
+    return F.transform(spans, lambda s: F.struct(s.alias("span"), _length_class(s["value"]).alias("length"), bin_of(s["value"]).alias("bin")))
 
 
 def random_limits(docs: DataFrame, rate: float = 0.01) -> dict[int, int]:
@@ -87,7 +90,7 @@ def random_limits(docs: DataFrame, rate: float = 0.01) -> dict[int, int]:
 
     Benjamini and Hochberg's rule within each length class, as short tokens
     carry less evidence and would else profit from long ones. Works on counts
-    per class and bin, at most 5 x 301 of them whatever the corpus holds.
+    per class and bin, at most 14 x 301 of them whatever the corpus holds.
     """
     tests = docs.select(F.explode(_tested(F.coalesce(F.col("text"), F.lit("")))).alias("t"))
     counts = tests.groupBy(F.col("t.length").alias("length"), F.col("t.bin").alias("bin")).agg(F.count("*").alias("n"))
