@@ -31,12 +31,20 @@ def _schema(*cols: tuple[str, object]) -> StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A stored table. With ``buckets``, its files are dealt out by a hash of the key, and an upsert rewrites only
+    the buckets it touches; choose so many that a bucket holds about a gigabyte."""
+
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     max_lengths: dict[str, int] = field(default_factory=dict)
     not_null: tuple[str, ...] = ()
+    buckets: int = 0
+
+    @property
+    def bucket_column(self) -> str:
+        return f"bucket_of_{self.buckets}"
 
     @property
     def columns(self) -> list[str]:
@@ -52,6 +60,7 @@ FT_BALANCE_F = TableSpec(
     _schema(("on_date", DateType()), ("account_rk", LongType()), ("currency_rk", LongType()), ("balance_out", DoubleType())),
     key=("on_date", "account_rk"),
     not_null=("on_date", "account_rk"),
+    buckets=32,
 )
 FT_POSTING_F = TableSpec(
     "ds.ft_posting_f",
@@ -86,6 +95,7 @@ MD_ACCOUNT_D = TableSpec(
         "currency_rk",
         "currency_code",
     ),
+    buckets=32,
 )
 MD_CURRENCY_D = TableSpec(
     "ds.md_currency_d",
@@ -157,6 +167,7 @@ DEAL_INFO = TableSpec(
         ("effective_to_date", DateType()),
     ),
     key=("deal_rk", "effective_from_date"),
+    buckets=32,
 )
 PRODUCT = TableSpec(
     "rd.product",

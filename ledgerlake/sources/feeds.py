@@ -9,19 +9,20 @@ same columns. Loading one feed is:
 4. deduplicate - keep the last delivery of each key, or collapse identical
    rows for keyless postings;
 5. write - upsert on the key, or reload the whole table (an empty feed
-   leaves the stored table alone);
+   leaves the stored table alone, and so does a run that breaks off);
 6. log the run with its row count, recording and re-raising a failure.
 
 Within a text feed the delivery order is the file order. It is captured at
 the scan from the file path, the split start and the row's position within
-the split, so "last delivery" survives any number of splits.
+the split, so "last delivery" survives any number of splits. A file in which
+quoted texts run over several lines can't be split and is read by one task.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,10 @@ from pyspark.sql.types import DateType
 
 from ledgerlake.audit import RunLog
 from ledgerlake.functions.codes import FEED_DATE_FORMATS, normalize_currency_code, parse_date
-from ledgerlake.operators.dedup import FEED_ROW, as_loaded, distinct_rows
+from ledgerlake.operators.dedup import FEED_ROW, as_loaded, distinct_rows, keep_last
 from ledgerlake.operators.quality import constraint_violations
 from ledgerlake.schemas import TableSpec
-from ledgerlake.sources.tables import Warehouse
+from ledgerlake.sources.tables import Warehouse, isolate
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +51,8 @@ class BrokenRulesError(ValueError):
 
 
 def require_rules(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """``df`` unchanged when every row keeps the rules of ``spec``; otherwise raise naming the broken ones."""
+    """``df`` unchanged when every row keeps the rules of ``spec``, a full key included; otherwise raise naming the broken ones."""
+    spec = replace(spec, not_null=tuple(dict.fromkeys((*spec.not_null, *spec.key))))
     broken = constraint_violations(df, spec).filter("violations > 0").orderBy("rule", "column_name").collect()
     if broken:
         raise BrokenRulesError(f"{spec.name}: " + "; ".join(f"{r['rule']} {r['column_name']}: {r['violations']} rows" for r in broken))
@@ -87,14 +89,22 @@ def require_columns(df: DataFrame, required: Sequence[str]) -> DataFrame:
     return df
 
 
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted text of the file goes on in the next line: then some line has an odd number of quote marks."""
+    quotes = F.length(F.regexp_replace("value", '[^"]', ""))
+    return bool(spark.read.text(path).filter(quotes % 2 == 1).take(1))
+
+
 def read_feed(
-    spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8", keep_position: bool = True
+    spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8", keep_position: bool = True, line_breaks: bool | None = None
 ) -> DataFrame:
     """A headed delimited file as all-string columns with lower-cased names.
 
     Columns are bound by name later, never by position. Empty fields read
     as null. With ``keep_position`` a sortable ``_feed_position`` records the
-    delivery order of each row.
+    delivery order of each row. Text in double quotes may hold separators,
+    doubled quotes and line breaks; ``line_breaks`` states whether any does,
+    and where it is None the file is searched for them first.
 
     Spark has no reader for Windows-1252, which differs from Latin-1 in the
     bytes 80 to 9F only: such a feed is read as Latin-1 and these are replaced.
@@ -105,6 +115,7 @@ def read_feed(
         .option("sep", sep)
         .option("encoding", "ISO-8859-1" if windows else encoding)
         .option("escape", '"')
+        .option("multiLine", has_broken_lines(spark, path) if line_breaks is None else line_breaks)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
@@ -201,7 +212,9 @@ def prepare(spec: FeedSpec, feed: DataFrame) -> DataFrame:
         order = FEED_ROW if FEED_ROW in typed.columns else FEED_POSITION
         if order not in typed.columns:
             raise ValueError(f"{spec.source}: no delivery order column to keep the last delivery")
-        return as_loaded(typed, list(spec.table.key), order_by=order).select(*table_cols)
+        # Rows without a full key are not loaded, but a guard has to see them.
+        last = keep_last if spec.guarded else as_loaded
+        return last(typed, list(spec.table.key), order_by=order).select(*table_cols)
     return typed.select(*table_cols)
 
 
@@ -211,16 +224,14 @@ def load_feed(warehouse: Warehouse, run_log: RunLog, spec: FeedSpec, feed: DataF
 
     def step() -> int:
         obs = Observation(f"feed_{spec.table.name}")
-        if spec.guarded:
-            require_rules(prepare(spec, feed), spec.table)
         rows = prepare(spec, feed.observe(obs, F.count(F.lit(1)).alias("rows")))
         if spec.mode == "reload":
-            if feed.limit(1).count() == 0:
-                result.update(read=0, written=0)
-                return 0
-            written = warehouse.overwrite(spec.table, rows, reads_target=False)
+            staged = warehouse.stage(spec.table, rows)
+            if spec.guarded:
+                require_rules(staged.rows, spec.table)
+            written = warehouse.publish(staged) if obs.get["rows"] else 0
         else:
-            written = warehouse.upsert(spec.table, rows)
+            written = warehouse.upsert(spec.table, require_rules(isolate(rows), spec.table) if spec.guarded else rows)
         result.update(read=int(obs.get["rows"]), written=written)
         return written
 

@@ -1,7 +1,8 @@
 """Report exchange: export a report to one delimited text file and import an edited copy.
 
 The export writes a header line with the column names in lower case, then
-the rows sorted as asked. Amounts are written as plain decimals with their
+the rows sorted as asked. Text that holds a separator, a quote mark or a line
+break stands in double quotes, with quotes inside doubled. Amounts are written as plain decimals with their
 full scale (never ``0E-8``), dates as ``yyyy-mm-dd`` and nulls as empty
 fields. The import binds columns by name (case-insensitive), checks that
 every required column is present before reading any row, parses dates and
@@ -47,6 +48,7 @@ def export_report(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
         .option("header", True)
         .option("sep", EXPORT_SEP)
         .option("encoding", EXPORT_ENCODING)
+        .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)

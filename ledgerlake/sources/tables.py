@@ -10,27 +10,34 @@ write modes the loads and marts need:
 * ``upsert`` (insert new keys, overwrite only the supplied columns of
   existing keys, a supplied null included),
 * ``replace_slices`` (replace whole date slices of a partitioned mart,
-  clearing requested slices whose recomputation is empty).
+  clearing requested slices whose recomputation is empty),
+* ``stage`` and ``publish`` (write new contents beside the table, look at
+  them, then let readers see them, all at once).
 
 Plain Parquet has no MERGE or UPDATE. A write whose input reads the table it
 replaces first materialises the new contents with ``checkpoint()`` in the
-session's checkpoint folder, then overwrites from there. This assumes one
-writer per table; atomic commits are left to a table format.
+session's checkpoint folder, then overwrites from there. Tables with buckets
+are rewritten only where an update falls. This assumes one writer per table.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerlake.schemas import TableSpec
 from ledgerlake.session import ensure_checkpoint_dir, warehouse_dir
 
 
+def in_buckets(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """``df`` with the bucket of each row's key."""
+    return df.withColumn(spec.bucket_column, F.pmod(F.xxhash64(*spec.key), F.lit(spec.buckets)).cast("int"))
+
+
 class SourceTables:
     """Delivered feeds stored as ``<folder>/<name>.parquet``."""
 
@@ -65,6 +72,16 @@ def isolate(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Contents written for a table that readers don't see yet."""
+
+    spec: TableSpec
+    version: str
+    rows: DataFrame
+    count: int
+
+
 class Warehouse:
     """Stored tables under ``root``; ``layer.table`` maps to ``root/layer/table``."""
 
@@ -82,33 +99,35 @@ class Warehouse:
         layer, table = name.split(".")
         return f"{self.root}/{layer}/{table}"
 
+    def _children(self, path: str) -> list[str]:
+        """Names in a folder, none if it doesn't exist, through the Hadoop file system of its path."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+    def location(self, spec: TableSpec) -> str:
+        """Folder that readers see: the version published last, or the table's own folder before any."""
+        published = self._children(f"{self.root}/published/{spec.name}")
+        return f"{self.root}/versions/{spec.name}/{max(published)}" if published else self.path(spec)
+
     def exists(self, spec: TableSpec) -> bool:
-        """Whether the table's folder exists, checked through the Hadoop file system of its path."""
-        try:
-            jvm = self.spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(self.path(spec))
-            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            return bool(fs.exists(path))
-        except Exception:
-            # Sessions without a local JVM handle: let the reader decide.
-            try:
-                self.spark.read.schema(spec.schema).parquet(self.path(spec))
-                return True
-            except AnalysisException as e:
-                if e.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                return False
+        """Whether the table was ever written."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location(spec))
+        return bool(path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored table, or an empty frame with its schema when never written."""
         if self.exists(spec):
-            return self.spark.read.schema(spec.schema).parquet(self.path(spec)).select(*spec.columns)
+            return self._read(spec, self.location(spec)).select(*spec.columns)
         return self.spark.createDataFrame([], spec.schema).select(*spec.columns)
 
+    def _read(self, spec: TableSpec, folder: str) -> DataFrame:
+        return self.spark.read.schema(spec.schema).parquet(folder)
+
     def create(self, spec: TableSpec) -> None:
         """Declare an empty table with the spec's columns, unless it already exists."""
         if not self.exists(spec):
-            self._writer(self.spark.createDataFrame([], spec.schema), spec).mode("overwrite").save(self.path(spec))
+            self._writer(self.spark.createDataFrame([], spec.schema), spec).mode("overwrite").save(self.location(spec))
 
     def save_report(self, name: str, df: DataFrame) -> str:
         """Store a diagnostic result under ``root/reports/name`` for people and tests to read."""
@@ -122,12 +141,15 @@ class Warehouse:
     # -- writers -----------------------------------------------------------
 
     def _writer(self, df: DataFrame, spec: TableSpec):
-        if spec.partition_by:
+        slices = spec.partition_by
+        if spec.buckets:
+            df, slices = in_buckets(df, spec), (*slices, spec.bucket_column)
+        if slices:
             # Group each slice into few tasks before writing, so a slice is a
             # few files rather than one per task; adaptive execution splits a
             # heavy slice (a busy day) and merges light ones.
-            df = df.hint("rebalance", *spec.partition_by)
-            return df.write.format("parquet").partitionBy(*spec.partition_by)
+            df = df.hint("rebalance", *slices)
+            return df.write.format("parquet").partitionBy(*slices)
         return df.write.format("parquet")
 
     def overwrite(self, spec: TableSpec, df: DataFrame, reads_target: bool = False) -> int:
@@ -137,14 +159,14 @@ class Warehouse:
             out = isolate(out)
         obs = Observation(f"overwrite_{uuid.uuid4().hex[:8]}")
         out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-        self._writer(out, spec).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path(spec))
+        self._writer(out, spec).mode("overwrite").option("partitionOverwriteMode", "static").save(self.location(spec))
         return int(obs.get["rows"])
 
     def append(self, spec: TableSpec, df: DataFrame) -> int:
         out = conform(df, spec)
         obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
         out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-        self._writer(out, spec).mode("append").save(self.path(spec))
+        self._writer(out, spec).mode("append").save(self.location(spec))
         return int(obs.get["rows"])
 
     def upsert(self, spec: TableSpec, updates: DataFrame, keys: Sequence[str] | None = None) -> int:
@@ -152,7 +174,8 @@ class Warehouse:
 
         Columns missing from ``updates`` keep their stored values, while a
         supplied null overwrites. Rows with a null key are not written.
-        Returns the number of update rows applied.
+        Where the table lies in buckets, those without an update keep their
+        files. Returns the number of update rows applied.
         """
         keys = list(keys or spec.key)
         supplied = [c for c in spec.columns if c in updates.columns]
@@ -165,8 +188,18 @@ class Warehouse:
         typed = {f.name: f.dataType for f in spec.schema.fields}
         u = updates.filter(key_ok).select(*[F.col(c).cast(typed[c]).alias(c) for c in supplied])
         obs = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
-        u = u.observe(obs, F.count(F.lit(1)).alias("rows")).withColumn("_supplied", F.lit(True))
-        target = self.read(spec)
+        u = u.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if not self.exists(spec):
+            return self.overwrite(spec, u)
+        folder = self.location(spec)
+        partly = keys == list(spec.key) and spec.buckets and any(c.startswith(f"{spec.bucket_column}=") for c in self._children(folder))
+        target = self._read(spec, folder)
+        if partly:
+            u = isolate(u)
+            # At most one number for each bucket.
+            touched = [r[0] for r in in_buckets(u, spec).select(spec.bucket_column).distinct().collect()]
+            target = target.filter(F.col(spec.bucket_column).isin(touched))
+        target, u = target.select(*spec.columns), u.withColumn("_supplied", F.lit(True))
         joined = target.alias("t").join(u.alias("u"), keys, "full_outer")
         cols = []
         for c in spec.columns:
@@ -177,9 +210,32 @@ class Warehouse:
             else:
                 cols.append(F.col(f"t.{c}").alias(c))
         result = joined.select(*cols)
-        self.overwrite(spec, result, reads_target=True)
+        if partly:
+            self._writer(isolate(conform(result, spec)), spec).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder)
+        else:
+            self.overwrite(spec, result, reads_target=True)
         return int(obs.get["rows"])
 
+    def stage(self, spec: TableSpec, df: DataFrame) -> Staged:
+        """Write ``df`` as the next version of a table without showing it to readers."""
+        last = max(self._children(f"{self.root}/published/{spec.name}"), default="0-")
+        version = f"{int(last.split('-')[0]) + 1:09d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/versions/{spec.name}/{version}"
+        obs = Observation(f"stage_{version}")
+        out = conform(df, spec).observe(obs, F.count(F.lit(1)).alias("rows"))
+        self._writer(out, spec).save(folder)
+        return Staged(spec, version, self._read(spec, folder).select(*spec.columns), int(obs.get["rows"]))
+
+    def publish(self, staged: Staged) -> int:
+        """Let readers see a staged version; returns its rows.
+
+        Creating one empty file is the whole step, so it is done or not done.
+        Earlier versions stay as they are until the storage expires them.
+        """
+        mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/published/{staged.spec.name}/{staged.version}")
+        mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(mark, False).close()
+        return staged.count
+
     def replace_slices(
         self,
         spec: TableSpec,
@@ -208,12 +264,12 @@ class Warehouse:
             self._writer(out, spec)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .save(self.path(spec))
+            .save(self.location(spec))
         )
         result = obs.get
         present = set(result["present"] or [])
         empty_schema = conform(self.spark.createDataFrame([], spec.schema), spec).drop(column)
         for value in values:
             if value not in present:
-                empty_schema.write.format("parquet").mode("overwrite").save(f"{self.path(spec)}/{column}={value}")
+                empty_schema.write.format("parquet").mode("overwrite").save(f"{self.location(spec)}/{column}={value}")
         return int(result["rows"])
