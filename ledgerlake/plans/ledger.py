@@ -128,10 +128,18 @@ def daily_turnover(
     one). Accounts unknown on the day keep their row and convert at 1.
     """
     period = postings.filter(F.col("oper_date").between(lit_date(start), lit_date(end)))
-    legs = posting_legs(distinct_rows(period))
-    sums = legs.groupBy("on_date", "account_rk").agg(
+    return rated_turnover(account_sums(posting_legs(distinct_rows(period))), accounts, rates, start, end)
+
+
+def account_sums(legs: DataFrame) -> DataFrame:
+    """Credit and debit per day and account."""
+    return legs.groupBy("on_date", "account_rk").agg(
         money_sum("credit").alias("credit_amount"), money_sum("debet").alias("debet_amount")
     )
+
+
+def rated_turnover(sums: DataFrame, accounts: DataFrame, rates: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """Sums per day and account with their value in roubles, at the rate of the account's currency that day."""
     with_ccy = attach_valid_version(
         sums,
         accounts,

@@ -12,7 +12,8 @@ from ledgerlake.audit import RunLog
 from ledgerlake.functions.codes import normalize_currency_code, parse_date
 from ledgerlake.jobs import ledger
 from ledgerlake.jobs.inputs import Feeds
-from ledgerlake.schemas import DEAL_INFO, MD_ACCOUNT_D
+from ledgerlake.plans import ledger as L
+from ledgerlake.schemas import DEAL_INFO, FT_POSTING_F, MD_ACCOUNT_D
 from ledgerlake.sources.feeds import FeedSpec, load_text_feed
 from ledgerlake.sources.report import export_report
 from ledgerlake.sources.tables import Warehouse
@@ -27,10 +28,10 @@ def test_turnover_is_complete_after_a_stop_between_the_two_writes(spark, scratch
     make = lambda: PostingStream(spark, wh, incoming, f"{wh.root}/_c", 1000, (feeds.accounts, feeds.rates), ("2018-01-01", "2018-03-31"))
     stopped = make()
 
-    def stop(days):
+    def stop(*_):
         raise RuntimeError("stopped before the turnover")
 
-    stopped._recompute_turnover = stop
+    stopped._update_turnover = stop
     with pytest.raises(Exception, match="stopped before"):
         stopped.run_available()
     assert stopped.postings().count() > 0
@@ -42,6 +43,30 @@ def test_turnover_is_complete_after_a_stop_between_the_two_writes(spark, scratch
     assert total(again.turnover()) == total(expected)
 
 
+def test_streamed_turnover_is_added_up_from_changes(spark):
+    """Made-up postings in six batches: repeats across batches, late days, a fold, and a stop after the changes are stored."""
+    wh = Warehouse.fresh(spark, "additive-stream")
+    feeds = Feeds(spark, data_dir("sf0.001"))
+    day = lambda i: dt.date(2018, 1, 1 + i % 4)
+    batches = [[(day(i * b), 1001, 1002 + i % 3, i / 4, i / 4 if i % 5 else None) for i in range(9)] for b in range(1, 7)]
+    make = lambda: PostingStream(spark, wh, f"{wh.root}/in", f"{wh.root}/_c", 1, (feeds.accounts, feeds.rates), ("2018-01-01", "2018-03-31"), fold_every=2)
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows + rows[:2], FT_POSTING_F.schema).coalesce(1).write.mode("append").parquet(f"{wh.root}/in")
+        if n == 3:
+            stopped, whole = make(), wh.replace_slices
+            wh.replace_slices = lambda *_: 1 / 0
+            with pytest.raises(Exception, match="division"):
+                stopped.run_available()
+            wh.replace_slices = whole
+        stream = make()
+        stream.run_available()
+    every = spark.createDataFrame([r for rows in batches for r in rows], FT_POSTING_F.schema)
+    want = L.daily_turnover(every, feeds.accounts, feeds.rates, "2018-01-01", "2018-03-31")
+    rows = lambda df: sorted(map(str, df.select(*L.TURNOVER_COLUMNS).collect()))
+    assert rows(stream.turnover()) == rows(want)
+    assert stream.postings().count() == every.distinct().count()
+
+
 def test_a_long_error_is_stored_whole(spark):
     log = RunLog(Warehouse.fresh(spark, "long-error"))
 
