@@ -29,7 +29,7 @@ from ledgerlake.jobs.inputs import (
 from ledgerlake.plans import ledger as L
 from ledgerlake.plans import reports as R
 from ledgerlake.schemas import ACCOUNT_BALANCE, ACCOUNT_TURNOVER, F101, F101_COLUMNS, MD_ACCOUNT_D
-from ledgerlake.sources.tables import Warehouse
+from ledgerlake.sources.tables import Warehouse, isolate
 
 
 def _days(lo: DateLike, hi: DateLike) -> list[dt.date]:
@@ -92,15 +92,25 @@ class MonthEnd:
         )
 
     def recompute_after_late_postings(self, late_days, end: DateLike) -> None:
-        """Recompute turnover of the late days and balances from the earliest of them to ``end``.
+        """Recompute turnover of the late days and carry what changed into the balances up to ``end``.
 
-        Balances are seeded with the stored balances of the day before the
-        earliest late day; earlier slices are not touched.
+        Later balances are moved by the difference instead of being computed
+        anew; earlier days, and later ones that no change reaches, keep their
+        files. After a run that broke off, call ``balances`` from the earliest
+        late day on: it doesn't depend on what was stored for the later days.
         """
         days = sorted(as_date(d) for d in late_days)
+        late = self.warehouse.read(ACCOUNT_TURNOVER).filter(F.col("on_date").isin(days)).select(*L.TURNOVER_COLUMNS)
+        before = isolate(late)
         for d in days:
             self.turnover(d, d)
-        self.balances(days[0], end)
+        after = self.warehouse.read(ACCOUNT_TURNOVER).filter(F.col("on_date").isin(days)).select(*L.TURNOVER_COLUMNS)
+        stored = self.warehouse.read(ACCOUNT_BALANCE).filter(F.col("on_date").between(lit_date(days[0]), lit_date(end)))
+        moved, touched = L.shifted_balances(stored, isolate(L.turnover_changes(before, after)), self.feeds.accounts)
+        self.log.run(
+            "DM.DM_ACCOUNT_BALANCE_F",
+            lambda: self.warehouse.replace_slices(ACCOUNT_BALANCE, moved, touched, reads_target=True) if touched else 0,
+        )
 
     def report(self, report_date: DateLike = REPORT_DATE) -> int:
         lo, _ = R.report_period(report_date)

@@ -40,6 +40,7 @@ from ledgerlake.functions.temporal import (
     valid_during,
 )
 from ledgerlake.operators.dedup import distinct_rows
+from ledgerlake.sources.tables import isolate
 
 ACCOUNT_KEY = "account_rk"
 # Side markers as small integers for aggregation: asset, liability, anything else.
@@ -305,6 +306,53 @@ def next_balances(previous: DataFrame, turnover: DataFrame, accounts: DataFrame,
     return daily_balances(seed, turnover, accounts, d, d, include_seed=False)
 
 
+def shifted_balances(balances: DataFrame, changes: DataFrame, accounts: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+    """Balances after changed turnover, and the days on which any differs; nothing else is computed anew.
+
+    A movement of one day moves every later balance of its account by the
+    same amount, up to the next restart (an inactive day or a null balance).
+    So the changes, signed by the side of their day, are only added up along
+    the stored balances of the accounts they touch.
+
+    ``balances`` holds the stored rows from the first changed day on,
+    ``changes`` per account and day the added ``moved`` and ``moved_rub``
+    (debit less credit).
+    """
+    sided = attach_valid_version(
+        changes, accounts, "account_rk", "on_date", "account_rk", "data_actual_date", "data_actual_end_date", ["char_type"], facts_unique=True
+    )
+    side = side_code("char_type")
+    sign = F.when(side == SIDE_ASSET, 1).when(side == SIDE_LIABILITY, -1).otherwise(0)
+    signed = sided.select("account_rk", "on_date", *((F.col(c) * sign).cast(MONEY).alias(c) for c in ("moved", "moved_rub")))
+    by_account = Window.partitionBy("account_rk").orderBy("on_date")
+    follows = F.lag(F.col("balance_out").isNotNull()).over(by_account) & (F.lag("on_date").over(by_account) == F.date_sub("on_date", 1))
+    by_segment = Window.partitionBy("account_rk", "_seg").orderBy("on_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shifts = (
+        balances.join(changes.select("account_rk").distinct(), "account_rk", "left_semi")
+        .join(signed, ["account_rk", "on_date"], "left")
+        .withColumn("_restart", F.when(follows, 0).otherwise(1))
+        .withColumn("_seg", F.sum("_restart").over(by_account.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .select("account_rk", "on_date", *(F.sum(c).over(by_segment).cast(MONEY).alias(c) for c in ("moved", "moved_rub")))
+        .filter("moved <> 0 or moved_rub <> 0")
+    )
+    shifts = isolate(shifts)
+    days = sorted(r[0] for r in shifts.select("on_date").distinct().collect())
+    zero = F.lit(0).cast(MONEY)
+    moved = balances.filter(F.col("on_date").isin(days)).join(shifts, ["account_rk", "on_date"], "left")
+    return moved.select(
+        "on_date", "account_rk",
+        (F.col("balance_out") + F.coalesce("moved", zero)).cast(MONEY).alias("balance_out"),
+        (F.col("balance_out_rub") + F.coalesce("moved_rub", zero)).cast(MONEY).alias("balance_out_rub"),
+    ), days
+
+
+def turnover_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per account and day, how much more ``after`` moves the balance than ``before`` (debit less credit)."""
+    both = before.select("*", F.lit(-1).alias("_sign")).unionByName(after.select("*", F.lit(1).alias("_sign")))
+    moved = lambda suffix: F.sum((F.col(f"debet_amount{suffix}") - F.col(f"credit_amount{suffix}")) * F.col("_sign")).cast(MONEY).alias(f"moved{suffix}")
+    return both.groupBy("account_rk", "on_date").agg(moved(""), moved("_rub")).filter("moved <> 0 or moved_rub <> 0")
+
+
 def _rated_account_days(legs: DataFrame, accounts: DataFrame, rates: DataFrame, columns: list[str]) -> DataFrame:
     """Per account and day of ``legs``, ``columns`` of the valid account version and its currency's rate."""
     days = attach_valid_version(
