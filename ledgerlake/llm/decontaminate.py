@@ -46,10 +46,14 @@ def least_distance(item: str, text: str) -> int:
 
 
 class Matcher:
-    """Finds every item that a text holds with at most its budget of edits."""
+    """Finds every item that a text holds with at most its budget of edits.
 
-    def __init__(self, items: list[tuple[int, str]], errors: float):
-        self.items = [(i, t, int(errors * len(t))) for i, t in items]
+    Items of under ``short`` characters have no budget and must stand between
+    word borders: the spaces around them are searched for as well.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], errors: float, short: int = 40):
+        self.items = [(i, t, int(errors * len(t))) if len(t) >= short else (i, f" {t} ", 0) for i, t in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             for offset, piece in pieces(text, budget):
@@ -69,6 +73,7 @@ class Matcher:
         """
         if self.empty:
             return
+        text = f" {text} "
         windows: dict[int, list[list[int]]] = {}
         for end, found in self.automaton.iter(text):
             for n, offset in found:
@@ -86,13 +91,15 @@ class Matcher:
                 yield i, best, budget
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, errors: float = 0.05, least: int = 40, block_chars: int = 2_000_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, errors: float = 0.05, least: int = 16, block_chars: int = 2_000_000) -> DataFrame:
     """Per document and benchmark item found in it: ids, ``mark`` of the row, edit distance and budget.
 
     Both sides are compared as plain lower-case words. An item may differ from
-    the document in ``errors`` of its characters. Items of under ``least``
-    plain characters, null ones included, say too little to prove a leak and
-    are left out. Items with equal ids and texts count once.
+    the document in ``errors`` of its characters, and one of under 40
+    characters in none. Items of under ``least`` plain characters ("yes",
+    "12 apples"), null ones included, are too common to prove a leak and are
+    left out. Items with equal ids and texts count once; documents that repeat
+    are each reported. Without items or documents nothing is found.
 
     The items go to the tasks in blocks of about ``block_chars`` characters,
     one pass over the documents for each, so memory does not grow with the
@@ -123,8 +130,8 @@ def _searcher(spark: SparkSession, items: list[tuple[int, str]], errors: float):
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns; null and empty texts stay."""
-    marks = find_leaks(docs, benchmark, **options).select(F.col("mark").alias("_mark")).distinct()
-    return docs.join(marks, row_mark() == F.col("_mark"), "left_anti")
+    leaks = find_leaks(docs, benchmark, **options).select(F.col("mark").alias("_mark"), F.col("doc_id").alias("_id")).distinct()
+    return docs.join(leaks, (row_mark() == F.col("_mark")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id")), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,10 +29,14 @@ def _words_in_repeated_windows(words: Column) -> Column:
             lambda i: shift("shiftleft", F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))).bitwiseOR(i.cast("long")),
         )
 
+        mask = shift("shiftleft", F.lit(1).cast("long")) - 1
+
         def repeated(s: Column) -> Column:
-            same = lambda a, b: F.coalesce(shift("shiftright", a) == shift("shiftright", b), F.lit(False))
+            # Equal hashes are rare but for equal words; these are compared as well.
+            word = lambda x, k: F.get(words, (x.bitwiseAND(mask) + k).cast("int"))
+            equal = lambda a, b: (word(a, 0) == word(b, 0)) & (word(a, 1) == word(b, 1)) & (word(a, 2) == word(b, 2))
+            same = lambda a, b: F.coalesce((shift("shiftright", a) == shift("shiftright", b)) & equal(a, b), F.lit(False))
             hits = F.filter(s, lambda x, i: same(x, F.get(s, i - 1)) | same(x, F.get(s, i + 1)))
-            mask = shift("shiftleft", F.lit(1).cast("long")) - 1
             at = F.sort_array(F.transform(hits, lambda x: x.bitwiseAND(mask)))
             new = bound(at, lambda p: F.transform(p, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(p, i + 1) - x, F.lit(3).cast("long")))))
             return F.aggregate(new, F.lit(0).cast("long"), lambda a, x: a + x)
@@ -76,12 +80,13 @@ def measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def limits(measured: DataFrame, spread: float = 3.0, min_docs: int = 200) -> DataFrame:
+def limits(measured: DataFrame, spread: float = 3.0, prior_docs: int = 20) -> DataFrame:
     """Upper limit of each measure per language and source: upper quartile plus ``spread`` interquartile ranges.
 
-    Sketches are built per group and merged upwards. A group of under
-    ``min_docs`` documents takes the limits of its language, and a language of
-    under ``min_docs`` those of the corpus.
+    Sketches are built per group and merged upwards. The limit of a group is
+    a mean of its own and that of its language, weighed by its number of
+    documents against ``prior_docs``; that of a language likewise leans on the
+    whole corpus. So the limits of a growing group move steadily to its own.
     """
     groups = stored(measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in SLACK)))
     merged = lambda df: df.agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in SLACK))
@@ -90,28 +95,27 @@ def limits(measured: DataFrame, spread: float = 3.0, min_docs: int = 200) -> Dat
         q = lambda m, p: F.kll_sketch_get_quantile_double(F.col(m), F.lit(p))
         fence = lambda m: q(m, 0.75) + spread * F.greatest(q(m, 0.75) - q(m, 0.25), F.lit(SLACK[m]))
         keys = [c for c in ("lang", "source") if c in df.columns]
-        return df.select(*(F.col(k).alias(f"{name}_{k}") for k in keys), F.when(F.col("n") >= min_docs, F.struct(*(fence(m).alias(m) for m in SLACK))).alias(name))
-
-    by_group = fences(groups, "own")
-    by_lang = fences(merged(groups.groupBy("lang")), "of_lang")
-    whole = merged(groups.groupBy()).select(F.struct(*(
-        (F.kll_sketch_get_quantile_double(F.col(m), F.lit(0.75)) + spread * F.greatest(F.kll_sketch_get_quantile_double(F.col(m), F.lit(0.75)) - F.kll_sketch_get_quantile_double(F.col(m), F.lit(0.25)), F.lit(SLACK[m]))).alias(m)
-        for m in SLACK
-    )).alias("of_all"))
+        return df.select(*(F.col(k).alias(f"{name}_{k}") for k in keys), F.col("n").alias(f"{name}_n"), F.struct(*(fence(m).alias(m) for m in SLACK)).alias(name))
+
+    def leaning(name: str, wider: Column) -> Column:
+        own = F.col(f"{name}_n") / (F.col(f"{name}_n") + prior_docs)
+        return F.struct(*((own * F.col(name)[m] + (1 - own) * wider[m]).alias(m) for m in SLACK))
+
+    by_lang = fences(merged(groups.groupBy("lang")), "of_lang").join(F.broadcast(fences(merged(groups.groupBy()), "of_all")))
+    by_lang = by_lang.select("of_lang_lang", leaning("of_lang", F.col("of_all")).alias("wider"))
     return (
-        by_group.join(by_lang, F.col("own_lang").eqNullSafe(F.col("of_lang_lang")))
-        .join(whole.withColumn("one", F.lit(1)), F.lit(1) == F.col("one"))
-        .select(F.col("own_lang").alias("limit_lang"), F.col("own_source").alias("limit_source"), F.coalesce("own", "of_lang", "of_all").alias("limit"))
+        fences(groups, "own").join(by_lang, F.col("own_lang").eqNullSafe(F.col("of_lang_lang")))
+        .select(F.col("own_lang").alias("limit_lang"), F.col("own_source").alias("limit_source"), leaning("own", F.col("wider")).alias("limit"))
     )
 
 
-def judge(measured: DataFrame, spread: float = 3.0, min_docs: int = 200) -> DataFrame:
+def judge(measured: DataFrame, spread: float = 3.0, prior_docs: int = 20) -> DataFrame:
     """``measured`` with ``base_failed``, ``kept`` and, for a rejected row, the measures over their limit (``over``).
 
     A text fails the base rule with fewer than 50 words or with more than half
     of its words in repeated windows, and is then rejected whatever the limits.
     """
-    rules = limits(measured, spread, min_docs)
+    rules = limits(measured, spread, prior_docs)
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     over = F.array_compact(F.array(*(F.when(F.col(m) > F.col("limit")[m], F.lit(m)) for m in SLACK)))
     return (
@@ -123,14 +127,14 @@ def judge(measured: DataFrame, spread: float = 3.0, min_docs: int = 200) -> Data
     )
 
 
-def filter_quality(docs: DataFrame, spread: float = 3.0, min_docs: int = 200) -> DataFrame:
+def filter_quality(docs: DataFrame, spread: float = 3.0, prior_docs: int = 20) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns.
 
     Repeated rows pass or fail together; a null text has no words and fails;
     null languages and sources form groups of their own. An empty table stays
     empty. Extra columns are carried and never read.
     """
-    passed = judge(stored(measures(docs)), spread, min_docs).where("kept").select(F.col("mark").alias("_mark"), F.col("doc_id").alias("_id"))
+    passed = judge(stored(measures(docs)), spread, prior_docs).where("kept").select(F.col("mark").alias("_mark"), F.col("doc_id").alias("_id"))
     return docs.join(passed, (row_mark() == F.col("_mark")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
 
 
