@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -13,16 +14,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ledgerlake.llm.common import row_mark
+from ledgerlake.llm.common import row_mark, stored
+from ledgerlake.operators.dedup import keep_last
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import SourceTables
 
 #: How text is split before byte pairs are merged: the rule that the rank files were made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the rule above has it, in runs that would exhaust its matcher.
+LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 KEYS = ["source", "lang", "tokenizer"]
 SCHEMA = "batch long, doc_id long, mark long, source string, lang string, tokenizer string, documents long, tokens long"
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Number of tokens of a text, whatever the length of its white space.
+
+    The splitting rule takes a run of white space as one piece, but leaves its
+    last character to a word that follows; long runs are taken out that way
+    and encoded by themselves.
+    """
+    total, at = 0, 0
+    for gap in LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at : gap.start()])) + len(encoding._encode_single_piece(text[gap.start() : end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def token_count(text: Column, ranks: bytes) -> Column:
     """Number of tokens of a text under a byte-pair vocabulary; ``ranks`` is the content of a ``.tiktoken`` file."""
 
@@ -30,7 +49,7 @@ def token_count(text: Column, ranks: bytes) -> Column:
         merges = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
         for batch in texts:
-            yield batch.map(lambda t: len(encoding.encode_ordinary(t))).astype("int64")
+            yield batch.map(lambda t: count_tokens(encoding, t)).astype("int64")
 
     return F.pandas_udf(counted, LongType(), F.PandasUDFType.SCALAR_ITER)(F.coalesce(text, F.lit("")))
 
@@ -99,15 +118,30 @@ class TokenRollup:
         return sums.where("documents <> 0")
 
 
-def corpus_tokens(spark: SparkSession, source_dir: str, ranks_file: str | None = None) -> DataFrame:
-    """Token totals of all documents, entered as the first batch of a new rollup.
+def new_rollup(spark: SparkSession) -> TokenRollup:
+    """An empty rollup in the session's shared checkpoint folder."""
+    return TokenRollup(spark, f"{ensure_checkpoint_dir(spark)}/{uuid.uuid4().hex}")
 
-    ``ranks_file`` defaults to the multilingual byte-pair vocabulary in the
-    folder that the environment variable ``TOKENIZER_DIR`` names.
-    """
+
+def vocabulary(ranks_file: str | None = None) -> tuple[str, bytes]:
+    """Name and content of a rank file: by default the multilingual one in the folder that ``TOKENIZER_DIR`` names."""
     file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    rollup = TokenRollup(spark, f"{ensure_checkpoint_dir(spark)}/{uuid.uuid4().hex}")
-    name = os.path.basename(file).removesuffix(".tiktoken")
     with open(file, "rb") as f:
-        rollup.commit(1, SourceTables(spark, source_dir).read("documents"), name, f.read())
-    return rollup.totals()
+        return os.path.basename(file).removesuffix(".tiktoken"), f.read()
+
+
+def token_rollup_changes(spark: SparkSession, source_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Documents and tokens per source and language before and after a second delivery.
+
+    ``document_feed`` is the first delivery; ``document_changes`` deletes,
+    revises and adds documents. The last row of a document counts in each.
+    Groups that a delivery leaves without documents have 0.
+    """
+    tables, rollup, (name, ranks) = SourceTables(spark, source_dir), new_rollup(spark), vocabulary(ranks_file)
+    rollup.commit(1, keep_last(tables.read("document_feed"), ["doc_id"]), name, ranks)
+    before = stored(rollup.totals())
+    rollup.commit(2, keep_last(tables.read("document_changes"), ["doc_id"]), name, ranks)
+    sides = {"before": before, "after": rollup.totals()}
+    columns = [f"{c}_{side}" for side in sides for c in ("documents", "tokens")]
+    rows = [df.select("source", "lang", *(F.col(c).alias(f"{c}_{side}") for c in ("documents", "tokens"))) for side, df in sides.items()]
+    return rows[0].unionByName(rows[1], allowMissingColumns=True).groupBy("source", "lang").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns))
