@@ -8,6 +8,8 @@ Three rules occur in the warehouse:
 * ``keep_first``: clean-ups of stored tables keep the first row of a key,
   by delivery order or by an explicit ordering of the remaining columns.
 * ``distinct_rows``: postings have no key; only fully identical rows collapse.
+  ``distinct_rare_repeats`` gives the same rows, but moves few of them between
+  tasks where repeats are rare.
 
 ``keep_last``/``keep_first`` are a ``row_number() == 1`` window, which Spark
 plans with a partial ``WindowGroupLimit`` before the shuffle: each map task
@@ -51,6 +53,33 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def distinct_rare_repeats(df: DataFrame, size: int, most: int = 1 << 27) -> DataFrame:
+    """``distinct_rows`` for a table in which few rows repeat: a Bloom filter picks those that may.
+
+    A first pass moves only an 8-byte hash of each row and marks the hashes seen twice
+    in a filter. Rows that miss the filter are surely unique and stay where
+    they are; the others, false alarms included, are compared whole. The
+    filter has a bit for every eight of the ``size`` bytes of ``df``, and
+    ``most`` bits (16 MB) at most: beyond about a hundred million repeats it
+    raises more and more false alarms, which cost time but never a row. The
+    input is read three times.
+    """
+    bits = min(most, max(64, 1 << (size // 8).bit_length()))
+    mark = F.xxhash64(*df.columns)
+    slot = F.pmod("_mark", F.lit(bits))
+    # The lowest six bits of a slot name a bit, the others its 64-bit word.
+    words = (
+        df.groupBy(mark.alias("_mark")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+        .groupBy(F.shiftright(slot, 6).alias("id")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(_mark, 64) as int))")).alias("_bits"))
+    )
+    every = df.sparkSession.range(bits // 64).join(words, "id", "left").select("id", F.coalesce("_bits", F.lit(0)).alias("_bits"))
+    filled = every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "_bits"))), lambda w: w["_bits"]).alias("words")).scalar()
+    looked_up = df.withColumn("_mark", mark).withColumn("_bits", F.get(filled, F.shiftright(slot, 6).cast("int")))
+    tested = looked_up.withColumn("_again", F.expr("(shiftright(_bits, cast(pmod(_mark, 64) as int)) & 1) = 1"))
+    rows = lambda again: tested.filter(F.col("_again") == again).select(*df.columns)
+    return rows(False).unionByName(distinct_rows(rows(True)))
+
+
 def as_loaded(df: DataFrame, keys: Sequence[str], order_by: str = FEED_ROW, keep_order: bool = False) -> DataFrame:
     """A delivered feed as it stands once loaded: the last delivery of each key.
 

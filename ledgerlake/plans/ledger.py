@@ -39,7 +39,7 @@ from ledgerlake.functions.temporal import (
     valid_at,
     valid_during,
 )
-from ledgerlake.operators.dedup import distinct_rows
+from ledgerlake.operators.dedup import distinct_rare_repeats, distinct_rows
 from ledgerlake.sources.tables import isolate
 
 ACCOUNT_KEY = "account_rk"
@@ -54,6 +54,8 @@ def side_code(char_type: str) -> F.Column:
         F.lit(SIDE_OTHER)
     )
 TURNOVER_COLUMNS = ["on_date", "account_rk", "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"]
+#: Size of postings from which a filter pass costs less than moving them all; Spark's own runtime filters start there too.
+FILTER_FROM = 10 << 30
 BALANCE_COLUMNS = ["on_date", "account_rk", "balance_out", "balance_out_rub"]
 
 
@@ -119,17 +121,27 @@ def daily_rates(rates: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     return days.select("currency_rk", "on_date", to_rate("reduced_cource").alias("rate"))
 
 
+def scanned_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def daily_turnover(
-    postings: DataFrame, accounts: DataFrame, rates: DataFrame, start: DateLike, end: DateLike
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, start: DateLike, end: DateLike, filter_from: int = FILTER_FROM
 ) -> DataFrame:
     """Debit and credit turnover per account and day, in account currency and roubles.
 
     Postings count once per distinct row. Sums are taken first, then
     converted at the rate of the account's currency on that day (1 without
     one). Accounts unknown on the day keep their row and convert at 1.
+
+    From ``filter_from`` bytes of postings on, unique ones are summed where
+    they lie and only possible repeats are moved to be compared.
     """
     period = postings.filter(F.col("oper_date").between(lit_date(start), lit_date(end)))
-    return rated_turnover(account_sums(posting_legs(distinct_rows(period))), accounts, rates, start, end)
+    size = scanned_bytes(period)
+    distinct = distinct_rare_repeats(period, size) if size >= filter_from else distinct_rows(period)
+    return rated_turnover(account_sums(posting_legs(distinct)), accounts, rates, start, end)
 
 
 def account_sums(legs: DataFrame) -> DataFrame:
