@@ -25,6 +25,11 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer footer header login menu nav "
     "navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Parts of names that describe a page's layout ("has-sidebar"), not what an element holds.
+LAYOUT_WORDS = frozenset("has no not with without is hide hidden".split())
+#: Elements that may lack an end tag -> the lists or tables around them; a paragraph ends at any other block.
+UNCLOSED = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"table"}, "th": {"table"}, "tr": {"table"}, "p": frozenset()}
+SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "tr": {"tr", "tbody", "tfoot"}}
 HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WINDOW = 3
 #: How much more text in an ``article`` or ``main`` element counts than other text.
@@ -36,19 +41,28 @@ def _is_aside(name: str, attributes: str) -> bool:
         return True
     if name in ("html", "body", "main"):
         return False
-    return any(w in ASIDE_WORDS for h in HINT.findall(attributes) for w in re.split(r"[^a-z]+", h.lower()))
+    names = (re.split(r"[^a-z]+", n) for h in HINT.findall(attributes) for n in h.lower().strip("\"'").split())
+    return any(not ASIDE_WORDS.isdisjoint(n) and LAYOUT_WORDS.isdisjoint(n) for n in names)
+
+
+def _ends(skipped: str, name: str, closing: bool, inner: int) -> bool:
+    """Whether a tag ends a skipped element that has no end tag of its own; ``inner`` lists or tables are open within it."""
+    if skipped == "p":
+        return name != "p" or not closing
+    return not inner and (name in UNCLOSED[skipped] if closing else name in SIBLINGS[skipped])
 
 
 def text_lines(page: str) -> list[tuple[str, int, bool]]:
     """The page's lines, one per block: text, length, and whether an ``article`` or ``main`` element holds it.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments
-    leave ``WINDOW`` empty lines, as do the borders of an article. Text in
-    links counts only within one.
+    are left out. Between articles they leave ``WINDOW`` empty lines, as do
+    the borders of an article; within one, the text goes on behind them. Text
+    in links counts only within an article.
     """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    plain = link = inside = depth = at = 0
+    plain = link = inside = depth = inner = at = 0
     skipped = ""
 
     def end_line(empty: int = 0) -> None:
@@ -72,7 +86,11 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
         if not name:
             continue
         closing = bool(m[2])
+        if skipped in UNCLOSED and name not in INLINE and _ends(skipped, name, closing, inner):
+            skipped = ""
         if skipped:
+            if name in UNCLOSED.get(skipped, ()):
+                inner += -1 if closing else 1
             if name == skipped and not m[5]:
                 depth += -1 if closing else 1
                 skipped = skipped if depth else ""
@@ -87,9 +105,9 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
         if name in INLINE:
             continue
         aside = not closing and name not in VOID and not m[5] and _is_aside(name, m[4])
-        end_line(WINDOW if aside else 0)
+        end_line(WINDOW if aside and not inside else 0)
         if aside:
-            skipped, depth = name, 1
+            skipped, depth, inner = name, 1, 0
         elif name in ("article", "main"):
             if closing:
                 inside = max(0, inside - 1)
@@ -107,8 +125,8 @@ def main_text(page: str | None) -> str:
     The lengths of ``WINDOW`` neighbouring lines are summed. A stretch begins
     where the sum leaves zero and ends where it returns there; those that rise
     to half of the page's highest sum hold the main text. In this comparison
-    text of an article counts ``ARTICLE_WEIGHT`` times: against text outside,
-    and for its own shorter parts against its longest.
+    text of an article counts ``ARTICLE_WEIGHT`` times against text outside;
+    an article is one stretch, so no part of it is dropped for being short.
     """
     lines = text_lines(page or "")
     sums = [sum(n for _, n, _ in lines[max(0, i - WINDOW + 1) : i + 1]) for i in range(len(lines) + WINDOW)]
