@@ -43,3 +43,16 @@ def convert(amount: Column, rate: Column) -> Column:
     """
     product = amount.cast(MONEY) * F.coalesce(rate.cast(RATE), F.lit(1).cast(RATE))
     return F.round(product, 8).cast(MONEY)
+
+
+def convert_sum(total: Column, rate: Column) -> Column:
+    """A sum of many money values times ``rate``, which may be negative; null where either is.
+
+    A product has 38 digits at most, too few for a wide sum at a full rate, so
+    the whole and the broken part of the rate are applied apart.
+    """
+    whole = F.when(rate < 0, F.ceil(rate)).otherwise(F.floor(rate))
+    broken = (rate - whole).cast(DecimalType(8, 8))
+    # Terms of 37 digits, as a sum takes one more and 39 would cost a decimal place.
+    term = lambda product: F.round(product, 8).cast(DecimalType(37, 8))
+    return term(total.cast(DecimalType(31, 8)) * whole.cast(DecimalType(6, 0))) + term(total.cast(DecimalType(29, 8)) * broken)

@@ -296,6 +296,19 @@ def revalue_currency_balances(spark: SparkSession, source_dir: str, dates=QUARTE
     return L.revalued_balances(job.stored(ACCOUNT_BALANCE), job.feeds.accounts, job.feeds.rates, dates)
 
 
+def currency_position(
+    spark: SparkSession, source_dir: str, snapshot_date: DateLike = SNAPSHOT_DATE, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """Open position per foreign currency and day from the snapshot to ``end`` (the first quarter of 2018 by default)."""
+    job = _stored_marts(spark, source_dir, "currency-position", end, snapshot_date)
+    return R.currency_position(job.stored(ACCOUNT_BALANCE), job.feeds.accounts, job.feeds.rates, snapshot_date, end)
+
+
+def balance_sheet(spark: SparkSession, source_dir: str, report_dates=QUARTER_REPORT_DATES) -> DataFrame:
+    """Form 101 of the quarter with subtotals per first-order account, section and chapter."""
+    return R.balance_sheet(form_101_quarter(spark, source_dir, report_dates), Feeds(spark, source_dir).ledger)
+
+
 # -- reports on the in-memory chain -------------------------------------------
 
 

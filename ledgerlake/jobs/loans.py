@@ -142,3 +142,8 @@ def loan_holiday_portfolio(spark: SparkSession, source_dir: str, dates=QUARTER_M
     """Share of the portfolio on payment holiday per product and month-end (the first quarter of 2018 by default)."""
     f = Feeds(spark, source_dir)
     return LN.holiday_portfolio(f.deals, f.raw("loan_holiday"), f.products, dates)
+
+
+def client_loan_exposure(spark: SparkSession, source_dir: str, dates=QUARTER_MONTH_ENDS) -> DataFrame:
+    """Loans of each client at each month-end, with share and rank (the first quarter of 2018 by default)."""
+    return LN.client_exposure(Feeds(spark, source_dir).deals, dedup_clients(spark, source_dir), dates)

@@ -17,6 +17,7 @@ from ledgerlake.functions.money import MONEY_WIDE, to_money
 from ledgerlake.functions.temporal import DateLike, lit_date
 from ledgerlake.operators.dedup import keep_first
 from ledgerlake.operators.quality import duplicate_keys, not_in, period_profile
+from ledgerlake.operators.ranking import ranked
 from ledgerlake.schemas import LOAN_HOLIDAY_INFO_COLUMNS
 
 DEAL_KEY = ["deal_rk", "effective_from_date"]
@@ -134,6 +135,38 @@ def loan_duplicate_keys(deals: DataFrame, holidays: DataFrame, products: DataFra
     )
 
 
+def valid_on_dates(versions: DataFrame, dates: Sequence[DateLike]) -> DataFrame:
+    """Each version once for every one of ``dates``, as ``report_date``, on which it is valid."""
+    days = F.filter(F.array(*map(lit_date, dates)), lambda d: d.between(F.col("effective_from_date"), F.col("effective_to_date")))
+    return versions.withColumn("report_date", F.explode(days))
+
+
+def _latest(*columns: str) -> F.Column:
+    return F.max_by(F.struct(*columns), F.col("effective_from_date"))
+
+
+def client_exposure(deals: DataFrame, clients: DataFrame, dates: Sequence[DateLike]) -> DataFrame:
+    """What each client has borrowed on each of ``dates``, its share of all loans and its rank.
+
+    Deals and clients count by the version valid on the date, of several the
+    latest; deals without a client form a group of their own. Clients with
+    equal sums share a rank. ``share`` is null where nothing is lent at all.
+    """
+    held = valid_on_dates(deals, dates).groupBy("deal_rk", "report_date").agg(_latest("client_rk", "deal_sum").alias("_deal"))
+    names = valid_on_dates(clients, dates).groupBy("client_rk", "report_date").agg(_latest("client_name", "client_type_cd").alias("_client"))
+    lent = (
+        held.select("report_date", "_deal.*").groupBy("report_date", "client_rk")
+        .agg(F.count(F.lit(1)).alias("deals"), F.coalesce(F.sum(to_money("deal_sum")), F.lit(0)).cast(MONEY_WIDE).alias("deal_sum"))
+    )
+    # One row per date.
+    totals = lent.groupBy("report_date").agg(F.sum(F.col("deal_sum").cast("decimal(28,8)")).alias("_total"))
+    share = F.try_divide(F.col("deal_sum").cast("double"), F.col("_total").cast("double"))
+    return (
+        ranked(lent, "report_date", "deal_sum").join(F.broadcast(totals), "report_date").join(names, ["report_date", "client_rk"], "left")
+        .select("report_date", "client_rk", "_client.*", "deals", "deal_sum", share.alias("share"), "rank")
+    )
+
+
 def holiday_portfolio(deals: DataFrame, holidays: DataFrame, products: DataFrame, dates: Sequence[DateLike]) -> DataFrame:
     """Deals and money per product on each of ``dates``, in all and on payment holiday.
 
@@ -141,13 +174,9 @@ def holiday_portfolio(deals: DataFrame, holidays: DataFrame, products: DataFrame
     latest. A deal is on holiday while any valid holiday row covers the date,
     up to its actual finish or, while it runs, its planned one.
     """
-    def valid_on(df: DataFrame) -> DataFrame:
-        days = F.filter(F.array(*map(lit_date, dates)), lambda d: d.between(F.col("effective_from_date"), F.col("effective_to_date")))
-        return df.withColumn("report_date", F.explode(days))
-
-    latest = lambda *columns: F.max_by(F.struct(*columns), F.col("effective_from_date"))
-    held = valid_on(deals).groupBy("deal_rk", "report_date").agg(latest("product_rk", "deal_sum").alias("_deal"))
-    names = valid_on(products).groupBy("product_rk", "report_date").agg(latest("product_name")["product_name"].alias("product_name"))
+    valid_on = lambda df: valid_on_dates(df, dates)
+    held = valid_on(deals).groupBy("deal_rk", "report_date").agg(_latest("product_rk", "deal_sum").alias("_deal"))
+    names = valid_on(products).groupBy("product_rk", "report_date").agg(_latest("product_name")["product_name"].alias("product_name"))
     finish = F.coalesce("loan_holiday_fact_finish_date", "loan_holiday_finish_date")
     paused = valid_on(holidays).filter(F.col("report_date").between(F.col("loan_holiday_start_date"), finish)).select("deal_rk", "report_date").distinct()
     lent = to_money("deal_sum")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.codes import ASSET, LIABILITY, is_rouble, ledger_account
-from ledgerlake.functions.money import MONEY, MONEY_SUM, MONEY_WIDE
+from ledgerlake.functions.money import MONEY, MONEY_SUM, MONEY_WIDE, convert_sum
 from ledgerlake.functions.temporal import (
     DateLike,
     as_date,
@@ -19,6 +19,7 @@ from ledgerlake.functions.temporal import (
     valid_at,
     valid_during,
 )
+from ledgerlake.plans.ledger import daily_rates
 from ledgerlake.schemas import F101_COLUMNS, F101_MEASURES
 
 
@@ -218,6 +219,58 @@ def ledger_daily_balances(balances: DataFrame, accounts: DataFrame, lo: DateLike
     ).select("on_date", "ledger_account", "characteristic", "accounts", "balance_out_rub")
 
 
+SHEET_LEVELS = ("total", "chapter", "section", "ledger1_account", "ledger_account")
+
+
+def balance_sheet(report: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Form 101 rows with subtotals along the chart of accounts, per period and side.
+
+    ``level`` names what a row adds up: ``ledger_account`` (the report rows
+    themselves), ``ledger1_account``, ``section``, ``chapter`` or ``total``.
+    Columns below its level are null. A null chapter, section or account of
+    the report is a group of its own, told from a subtotal by ``level``.
+    Section and first-order account come from the chart version in force on
+    the period's last day, as the report's chapter does.
+    """
+    chart = ledger.withColumn("ledger_account", F.col("ledger_account").cast("string"))
+    placed = attach_valid_version(
+        report, chart, "ledger_account", "to_date", "ledger_account", "start_date", "end_date", ["section_number", "ledger1_account"], open_end=True
+    )
+    path = ["chapter", "section_number", "ledger1_account", "ledger_account"]
+    sets = [["from_date", "characteristic", *path[:n]] for n in range(len(path) + 1)]
+    left_out = sum((F.grouping(c) for c in path), F.lit(0))
+    sums = [F.sum(c).cast(MONEY_WIDE).alias(c) for c in F101_COLUMNS[5:]]
+    added = placed.groupingSets(sets, "from_date", "characteristic", *path).agg(left_out.alias("_left_out"), *sums)
+    level = F.get(F.array(*map(F.lit, SHEET_LEVELS)), (F.lit(len(path)) - F.col("_left_out")).cast("int"))
+    return added.select("from_date", level.alias("level"), *path, "characteristic", *F101_COLUMNS[5:])
+
+
+def currency_position(balances: DataFrame, accounts: DataFrame, rates: DataFrame, lo: DateLike, hi: DateLike) -> DataFrame:
+    """Assets less liabilities in each foreign currency per day of ``[lo, hi]``, and what the day's change of rate gained or lost.
+
+    An account's side and currency are those of its version valid on the day;
+    balances without one, and rouble accounts, are left out. ``balances`` holds
+    one row per account and day. The gain is the previous calendar day's
+    position at the difference of both days' rates, null where one is missing.
+    """
+    held = attach_valid_version(
+        balances.filter(F.col("on_date").between(lit_date(lo), lit_date(hi))), accounts, "account_rk", "on_date", "account_rk", "data_actual_date", "data_actual_end_date",
+        ["data_actual_date", "char_type", "currency_rk", "currency_code"], facts_unique=True,
+    ).filter(F.col("data_actual_date").isNotNull() & ~is_rouble("currency_code"))
+    side = lambda marker: F.coalesce(F.sum(F.when(F.col("char_type") == marker, F.col("balance_out"))), F.lit(0)).cast(MONEY_SUM)
+    sums = held.groupBy("on_date", "currency_rk").agg(side(ASSET).alias("assets"), side(LIABILITY).alias("liabilities"))
+    # One row per currency and day from here on.
+    quoted = daily_rates(rates, lo, hi)
+    rated = sums.withColumn("position", F.col("assets") - F.col("liabilities")).join(F.broadcast(quoted), ["currency_rk", "on_date"], "left")
+    by_day = Window.partitionBy("currency_rk").orderBy("on_date")
+    follows = F.lag("on_date").over(by_day) == F.date_sub("on_date", 1)
+    gained = F.when(follows, convert_sum(F.lag("position").over(by_day), F.col("rate") - F.lag("rate").over(by_day)))
+    return rated.select(
+        "on_date", "currency_rk", *(F.col(c).cast(MONEY_WIDE).alias(c) for c in ("assets", "liabilities", "position")), "rate",
+        convert_sum(F.col("position"), F.col("rate")).alias("position_rub"), gained.alias("revaluation_rub"),
+    )
+
+
 def top_turnover_accounts(turnover: DataFrame, lo: DateLike, hi: DateLike, n: int = 100) -> DataFrame:
     """The ``n`` accounts with the largest rouble turnover (debit plus credit).
 
