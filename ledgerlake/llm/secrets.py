@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,16 +14,49 @@ from ledgerlake.sources.tables import SourceTables
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-#: Tokens to test: 12 characters or more, as a shorter random one seldom differs enough from prose.
-TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}+=*+"
-MIXED = r"^(?=.*[0-9]).*[A-Za-z]"
-#: Pattern of an encoding -> size of its alphabet; the first that fits a token is taken.
-ENCODINGS = {r"^([0-9a-f]+|[0-9A-F]+)$": 16, r"^([a-z]+|[A-Z]+)$": 26, r"^[A-Z2-7]+=*$": 32, r"^([0-9a-z]+|[0-9A-Z]+)$": 36, r"^[A-Za-z]+$": 52, r"^[0-9A-Za-z]+$": 62, r"^.*$": 65}
-#: What ordinary tokens (names, paths, numbered words) look like: the chance
-#: that two of their characters agree, that neighbours differ in class (lower,
-#: upper, digit, other), and the serial correlation of the classes.
-PROSE_MATCH, PROSE_TURN, PROSE_SERIAL = 0.075, 0.2, 0.6
-LENGTHS = (16, 20, 32, 48, 72, 128)
+#: Tokens to test: 12 characters or more, or 8 with both a letter and a digit; plain words of that length are too many to tell apart.
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{12,}+|(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{8,11}+)=*+"
+DIGITS, LOWER, UPPER, VOWELS = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "aeiouyAEIOUY"
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """An alphabet that random tokens are written in, and how ordinary tokens look that fit it too.
+
+    ``classes`` are sets of characters, all others forming one more. Of an
+    ordinary token, ``match`` is the chance that two characters agree,
+    ``turn`` that neighbours are of different classes, and ``serial`` the
+    correlation of neighbours' classes.
+    """
+
+    pattern: str
+    alphabet: str
+    classes: tuple[str, ...]
+    match: float
+    turn: float
+    serial: float
+
+    @property
+    def random_turn(self) -> float:
+        """The chance that neighbours are of different classes where all characters are equally likely."""
+        counts = [sum(c in group for c in self.alphabet) for group in self.classes]
+        return 1 - sum((n / len(self.alphabet)) ** 2 for n in (*counts, len(self.alphabet) - sum(counts)))
+
+
+#: The first encoding that fits a token is taken. Words alternate between vowels and consonants more than
+#: random letters do; names with numbers change between letters and digits less.
+ENCODINGS = (
+    Encoding(r"^(?:[0-9a-f]+|[0-9A-F]+)$", DIGITS + "abcdef", (DIGITS,), 0.12, 0.12, 0.6),
+    Encoding(r"^(?:[A-Z]?[a-z]+|[A-Z]+)$", LOWER, (VOWELS,), 0.065, 0.65, -0.35),
+    Encoding(r"^[A-Z2-7]+$", UPPER + "234567", (DIGITS,), 0.08, 0.12, 0.6),
+    Encoding(r"^(?:[0-9a-z]+|[0-9A-Z]+)$", DIGITS + LOWER, (DIGITS,), 0.075, 0.12, 0.6),
+    Encoding(r"^[A-Za-z]+$", UPPER + LOWER, (VOWELS,), 0.06, 0.65, -0.35),
+    Encoding(r"^[0-9A-Za-z]+$", DIGITS + UPPER + LOWER, (DIGITS, UPPER, LOWER), 0.06, 0.25, 0.4),
+    Encoding(r"", DIGITS + UPPER + LOWER + "+/-_", (DIGITS, UPPER, LOWER), 0.06, 0.33, 0.3),
+)
+#: Random numbers look like ordinary ones, so tokens without a letter aren't tested.
+NUMBER = r"^[0-9+/_-]+$"
+LENGTHS = (10, 12, 14, 16, 20, 24, 32, 48, 72, 128)
 BINS_PER_DECADE, TOP_BIN = 10, 300
 
 
@@ -29,76 +65,107 @@ def _tail(z: Column) -> Column:
     return F.log10(1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
-def randomness(token: Column) -> Column:
-    """-log10 of the chance that an ordinary token of this length looks as random as ``token``.
+def _by_encoding(number: Column, value: Callable[[Encoding], object]) -> Column:
+    return F.get(F.array(*(F.lit(value(e)) for e in ENCODINGS)), number)
+
+
+def _kinds(token: Column, number: Column) -> Column:
+    """The class of each character under the token's encoding."""
+    every = DIGITS + UPPER + LOWER + "+/-_"
+
+    def coded(groups: tuple[str, ...]) -> Column:
+        codes = "".join(str(next((i for i, g in enumerate(groups) if c in g), len(groups))) for c in every)
+        return F.translate(token, every, codes)
 
-    Three statistics, each against its distribution for ordinary tokens: the
-    chi-squared distance from a uniform alphabet (of the inferred encoding),
-    the number of runs of one character class, and the serial correlation of
-    the classes. Their scores are averaged, allowing for their dependence.
+    users = {e.classes: [i for i, f in enumerate(ENCODINGS) if f.classes == e.classes] for e in ENCODINGS}
+    return F.split(F.coalesce(*(F.when(number.isin(numbers), coded(groups)) for groups, numbers in users.items())), "").cast("array<int>")
+
+
+def encoding_of(token: Column) -> Column:
+    """Number of the first encoding that fits ``token``, null for numbers."""
+    fits = F.coalesce(*(F.when(F.regexp_like(token, F.lit(e.pattern)), i) for i, e in enumerate(ENCODINGS)))
+    return F.when(~F.regexp_like(token, F.lit(NUMBER)), fits)
+
+
+def randomness(token: Column, number: Column) -> Column:
+    """-log10 of the chance that an ordinary token of this length and encoding looks as random as ``token``.
+
+    Three statistics, each against ordinary tokens of the encoding: the
+    chi-squared distance from a uniform alphabet (it grows with the pairs of
+    equal characters), the number of runs of one character class, and the
+    serial correlation of the classes. Each weighs as much as random tokens
+    of that length and alphabet differ in it from ordinary ones; the last two
+    overlap, which the spread of their sum allows for.
     """
 
     def battery(chars: Column) -> Column:
         n = F.size(chars).cast("double")
-        k = F.lit(65.0)
-        for pattern, size in reversed(ENCODINGS.items()):
-            k = F.when(F.regexp_like(token, F.lit(pattern)), float(size)).otherwise(k)
-        ordered = F.array_sort(chars)
         # A character that stands r-th among its equals matches r - 1 earlier ones.
         repeats = F.aggregate(
-            ordered,
+            F.array_sort(chars),
             F.struct(F.lit("").alias("last"), F.lit(0).alias("run"), F.lit(0).alias("pairs")),
             lambda a, c: bound(F.when(a["last"] == c, a["run"] + 1).otherwise(F.lit(0)), lambda r: F.struct(c.alias("last"), r.alias("run"), (a["pairs"] + r).alias("pairs"))),
             lambda a: a["pairs"].cast("double"),
         )
-        kind = lambda c: F.when(c.between("0", "9"), 0).when(c.between("A", "Z"), 1).when(c.between("a", "z"), 2).otherwise(3)
+
+        def measured(kinds: Column) -> Column:
+            after = F.slice(kinds, F.lit(2), F.size(kinds) - 1)
+            mean = F.aggregate(kinds, F.lit(0), lambda a, b: a + b) / n
+            turns = F.aggregate(F.zip_with(kinds, after, lambda a, b: (a != b).cast("int")), F.lit(0), lambda a, b: a + F.coalesce(b, F.lit(0)))
+            spread = F.aggregate(kinds, F.lit(0.0), lambda a, b: a + (b - mean) * (b - mean))
+            lagged = F.aggregate(F.zip_with(kinds, after, lambda a, b: (a - mean) * (b - mean)), F.lit(0.0), lambda a, b: a + F.coalesce(b, F.lit(0.0)))
+            return F.struct(repeats.alias("repeats"), turns.alias("turns"), F.try_divide(lagged, spread).alias("serial"))
 
         def scored(x: Column) -> Column:
+            of = lambda value: _by_encoding(number, value)
+            toward = of(lambda e: 1.0 if e.random_turn > e.turn else -1.0)
             pairs = n * (n - 1) / 2
-            chi = lambda matches: k / n * (2 * matches + n) - n
-            chi_sd = k / n * 2 * F.sqrt(pairs * PROSE_MATCH * (1 + 0.02 * n))
-            uniform = (chi(pairs * PROSE_MATCH) - chi(x["repeats"])) / chi_sd
-            steps = F.transform(F.sequence(F.lit(1), F.size(chars) - 1), lambda i: (F.get(x["kinds"], i) != F.get(x["kinds"], i - 1)).cast("int"))
-            turns = F.aggregate(steps, F.lit(0), lambda a, b: a + b)
-            runs = (turns - PROSE_TURN * (n - 1)) / F.sqrt((n - 1) * PROSE_TURN * (1 - PROSE_TURN))
-            mean = F.aggregate(x["kinds"], F.lit(0), lambda a, b: a + b) / n
-            spread = F.aggregate(x["kinds"], F.lit(0.0), lambda a, b: a + (b - mean) * (b - mean))
-            lagged = F.aggregate(F.sequence(F.lit(1), F.size(chars) - 1), F.lit(0.0), lambda a, i: a + (F.get(x["kinds"], i) - mean) * (F.get(x["kinds"], i - 1) - mean))
-            serial = (PROSE_SERIAL - F.coalesce(F.try_divide(lagged, spread), F.lit(1.0))) * F.sqrt(n)
-            return _tail((uniform + runs + serial) / F.sqrt(F.lit(6.0)))
-
-        return bound(F.struct(repeats.alias("repeats"), F.transform(chars, kind).alias("kinds")), scored)
+            match_sd = F.sqrt(pairs * of(lambda e: e.match * (1 - e.match)) * (1 + 0.02 * n))
+            turn_sd = F.sqrt((n - 1) * of(lambda e: e.turn * (1 - e.turn)))
+            uniform = (pairs * of(lambda e: e.match) - x["repeats"]) / match_sd
+            runs = toward * (x["turns"] - (n - 1) * of(lambda e: e.turn)) / turn_sd
+            # Without a second class there is no correlation; such a token counts as ordinary.
+            serial = toward * (of(lambda e: e.serial) - F.coalesce(x["serial"], toward)) * F.sqrt(n)
+            weights = F.struct(
+                (pairs * of(lambda e: e.match - 1 / len(e.alphabet)) / match_sd).alias("u"),
+                ((n - 1) * of(lambda e: abs(e.random_turn - e.turn)) / turn_sd).alias("r"),
+                (of(lambda e: abs(e.serial)) * F.sqrt(n)).alias("s"),
+            )
+            total = lambda w: (w["u"] * uniform + w["r"] * runs + w["s"] * serial) / F.sqrt(w["u"] * w["u"] + w["r"] * w["r"] + w["s"] * w["s"] + 1.8 * w["r"] * w["s"])
+            return _tail(bound(weights, total))
+
+        return bound(bound(_kinds(token, number), measured), scored)
 
     return bound(F.split(token, ""), battery)
 
 
-def _length_class(token: Column) -> Column:
-    """Class by length; tokens without a digit or without a letter have classes of their own, as most are words."""
-    apart = F.when(F.regexp_like(token, F.lit(MIXED)), 0).otherwise(len(LENGTHS) + 1)
-    return sum(((F.length(token) >= n).cast("int") for n in LENGTHS), apart)
-
-
 def _tested(text: Column) -> Column:
-    """Token spans of a text with their length class and the bin of their randomness."""
-    spans = match_spans(text, "random", 3, TOKEN)
-    bin_of = lambda v: F.greatest(F.lit(0), F.least(F.lit(TOP_BIN), F.floor(randomness(v) * BINS_PER_DECADE).cast("int")))
-    return F.transform(spans, lambda s: F.struct(s.alias("span"), _length_class(s["value"]).alias("length"), bin_of(s["value"]).alias("bin")))
+    """Token spans of a text with their class, by encoding and length, and the bin of their randomness."""
+    bare = lambda s: F.rtrim(s["value"], F.lit("="))
+    length = lambda v: sum(((F.length(v) >= n).cast("int") for n in LENGTHS), F.lit(0))
+    bin_of = lambda v, number: F.greatest(F.lit(0), F.least(F.lit(TOP_BIN), F.floor(randomness(v, number) * BINS_PER_DECADE).cast("int")))
+    tested = lambda s: bound(
+        F.struct(bare(s).alias("token"), encoding_of(bare(s)).alias("number")),
+        lambda t: F.struct(s.alias("span"), (t["number"] * (len(LENGTHS) + 1) + length(t["token"])).alias("class"), F.when(t["number"].isNotNull(), bin_of(t["token"], t["number"])).alias("bin")),
+    )
+    return F.filter(F.transform(match_spans(text, "random", 3, TOKEN), tested), lambda t: t["bin"].isNotNull())
 
 
 def random_limits(docs: DataFrame, rate: float = 0.01) -> dict[int, int]:
-    """Least bin at which tokens of a length class count as random, so that at most ``rate`` of them are false.
+    """Least bin at which tokens of a class count as random, so that at most ``rate`` of them are false.
 
-    Benjamini and Hochberg's rule within each length class, as short tokens
-    carry less evidence and would else profit from long ones. Works on counts
-    per class and bin, at most 14 x 301 of them whatever the corpus holds.
+    Benjamini and Hochberg's rule within each class of one encoding and
+    similar length, as short tokens carry less evidence and would else profit
+    from long ones. Works on counts per class and bin, at most 77 x 301 of
+    them whatever the corpus holds.
     """
     tests = docs.select(F.explode(_tested(F.coalesce(F.col("text"), F.lit("")))).alias("t"))
-    counts = tests.groupBy(F.col("t.length").alias("length"), F.col("t.bin").alias("bin")).agg(F.count("*").alias("n"))
-    by_length = Window.partitionBy("length")
-    found = F.sum("n").over(by_length.orderBy(F.desc("bin")))
+    counts = tests.groupBy(F.col("t.class").alias("class"), F.col("t.bin").alias("bin")).agg(F.count("*").alias("n"))
+    by_class = Window.partitionBy("class")
+    found = F.sum("n").over(by_class.orderBy(F.desc("bin")))
     chance = F.pow(F.lit(10.0), -F.col("bin") / BINS_PER_DECADE)
-    passing = counts.withColumn("ok", chance * F.sum("n").over(by_length) <= rate * found).where("ok")
-    return {r["length"]: r["bin"] for r in passing.groupBy("length").agg(F.min("bin").alias("bin")).collect()}
+    passing = counts.withColumn("ok", chance * F.sum("n").over(by_class) <= rate * found).where("ok")
+    return {r["class"]: r["bin"] for r in passing.groupBy("class").agg(F.min("bin").alias("bin")).collect()}
 
 
 def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
@@ -120,10 +187,8 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
 
 
 def _passes(test: Column, limits: dict[int, int]) -> Column:
-    passed = F.lit(False)
-    for length, least in limits.items():
-        passed = passed | ((test["length"] == length) & (test["bin"] >= least))
-    return passed
+    least = F.array(*(F.lit(limits.get(c, TOP_BIN + 1)) for c in range(len(ENCODINGS) * (len(LENGTHS) + 1))))
+    return test["bin"] >= F.get(least, test["class"])
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
