@@ -109,12 +109,20 @@ def randomness(token: Column, number: Column) -> Column:
         )
 
         def measured(kinds: Column) -> Column:
-            after = F.slice(kinds, F.lit(2), F.size(kinds) - 1)
-            mean = F.aggregate(kinds, F.lit(0), lambda a, b: a + b) / n
-            turns = F.aggregate(F.zip_with(kinds, after, lambda a, b: (a != b).cast("int")), F.lit(0), lambda a, b: a + F.coalesce(b, F.lit(0)))
-            spread = F.aggregate(kinds, F.lit(0.0), lambda a, b: a + (b - mean) * (b - mean))
-            lagged = F.aggregate(F.zip_with(kinds, after, lambda a, b: (a - mean) * (b - mean)), F.lit(0.0), lambda a, b: a + F.coalesce(b, F.lit(0.0)))
-            return F.struct(repeats.alias("repeats"), turns.alias("turns"), F.try_divide(lagged, spread).alias("serial"))
+            """Turns and serial correlation, from sums gathered in one pass."""
+            first, zero = F.get(kinds, F.lit(0)), F.lit(0)
+            fields = ("last", "turns", "sum", "squares", "products")
+            row = lambda *values: F.struct(*(v.alias(f) for f, v in zip(fields, values, strict=True)))
+            add = lambda a, k: row(k, a["turns"] + (k != a["last"]).cast("int"), a["sum"] + k, a["squares"] + k * k, a["products"] + k * a["last"])
+
+            def result(a: Column) -> Column:
+                mean = a["sum"] / n
+                lagged = a["products"] - first * first - mean * (2 * a["sum"] - first - a["last"]) + (n - 1) * mean * mean
+                spread = a["squares"] - a["sum"] * mean
+                # Below the least spread that two classes can have, only rounding is left.
+                return F.struct(repeats.alias("repeats"), a["turns"].alias("turns"), F.when(spread > 0.5, lagged / spread).alias("serial"))
+
+            return bound(F.aggregate(kinds, row(first, zero, zero, zero, zero), add), result)
 
         def scored(x: Column) -> Column:
             of = lambda value: _by_encoding(number, value)
