@@ -51,6 +51,14 @@ class RunLog:
     def events(self) -> DataFrame:
         return self.warehouse.read(ETL_LOG)
 
+    def compact(self) -> int:
+        """Merge the event files, one for each event, into few; returns the events kept, which are all.
+
+        Readers see the old files or the new ones. Call it between runs, as an
+        event written meanwhile would stay behind in the old files.
+        """
+        return self.warehouse.publish(self.warehouse.stage(ETL_LOG, self.events().hint("rebalance")))
+
 
 def run_history(events: DataFrame, process: str | None = None) -> DataFrame:
     """One row per run: start, end, final status, rows loaded and error, newest first."""

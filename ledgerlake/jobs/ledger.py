@@ -251,6 +251,7 @@ def backfill_balances_day_by_day(
     for day in _days(_after(snapshot_date), end):
         job.turnover(day, day)
         job.balances(day, day)
+    job.log.compact()
     return job.stored(ACCOUNT_BALANCE).select(*L.BALANCE_COLUMNS)
 
 

@@ -7,7 +7,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
-from ledgerlake.audit import RunLog
+from ledgerlake.audit import RunLog, run_history
 from ledgerlake.operators.history import load_snapshot, with_snapshot
 from ledgerlake.operators.ranking import ranked
 from ledgerlake.plans.reports import SHEET_LEVELS, balance_sheet, currency_position
@@ -104,3 +104,15 @@ def test_subtotals_add_up_along_the_chart(spark):
         ("ledger_account", None, None, None, "99999"): 16, ("ledger_account", None, None, None, None): 32,
     }
     assert [v for k, v in got.items() if k[5] == "П"] == [8] * len(SHEET_LEVELS)
+
+
+def test_a_compacted_run_log_keeps_its_history(spark):
+    log = RunLog(Warehouse.fresh(spark, "compacted-log"))
+    for rows in (3, None):
+        log.run("load", lambda rows=rows: rows)
+    before = run_history(log.events()).collect()
+    assert len(log.events().inputFiles()) > 1
+    assert log.compact() == 4 and len(log.events().inputFiles()) == 1
+    assert run_history(log.events()).collect() == before
+    log.run("load", lambda: 5)
+    assert [r.rows_loaded for r in run_history(log.events()).collect()] == [5, None, 3]
