@@ -11,12 +11,11 @@ Shuffle plan at scale:
   row per map task and day before the shuffle.
 * Versioned lookups (account on a day, rate on a day) run once per distinct
   ``(key, day)`` pair, never per posting.
-* Balances need one shuffle by account: account versions (a few rows per
-  account) and daily turnover are hash-partitioned by ``account_rk``, then
-  versions are expanded to days inside each partition, merged with turnover
-  and turned into balances with two windows that reuse that partitioning.
-  Each account carries at most one row per day of the period, so no account
-  can overload a task.
+* Balances need one shuffle by account: changes of state (a few rows per
+  account) and daily turnover are hash-partitioned by ``account_rk`` and
+  sorted once; windows over them give the balances, which are then expanded
+  to days row by row. Each account carries at most a few rows per day of the
+  period, so no account can overload a task.
 """
 
 from __future__ import annotations
@@ -33,7 +32,6 @@ from ledgerlake.functions.temporal import (
     DateLike,
     as_date,
     attach_valid_version,
-    end_of,
     latest_per_day,
     lit_date,
     valid_at,
@@ -45,6 +43,8 @@ from ledgerlake.sources.tables import isolate
 ACCOUNT_KEY = "account_rk"
 # Side markers as small integers for aggregation: asset, liability, anything else.
 SIDE_ASSET, SIDE_LIABILITY, SIDE_OTHER = 1, 2, 3
+#: State of an account on a day without a valid version.
+INACTIVE = 0
 
 
 def side_code(char_type: str) -> F.Column:
@@ -127,7 +127,8 @@ def scanned_bytes(df: DataFrame) -> int:
 
 
 def daily_turnover(
-    postings: DataFrame, accounts: DataFrame, rates: DataFrame, start: DateLike, end: DateLike, filter_from: int = FILTER_FROM
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, start: DateLike, end: DateLike, filter_from: int = FILTER_FROM,
+    gather_days: bool = False,
 ) -> DataFrame:
     """Debit and credit turnover per account and day, in account currency and roubles.
 
@@ -136,12 +137,13 @@ def daily_turnover(
     one). Accounts unknown on the day keep their row and convert at 1.
 
     From ``filter_from`` bytes of postings on, unique ones are summed where
-    they lie and only possible repeats are moved to be compared.
+    they lie and only possible repeats are moved to be compared. With
+    ``gather_days`` the rows of a day come from few tasks, ready to be stored.
     """
     period = postings.filter(F.col("oper_date").between(lit_date(start), lit_date(end)))
     size = scanned_bytes(period)
     distinct = distinct_rare_repeats(period, size) if size >= filter_from else distinct_rows(period)
-    return rated_turnover(account_sums(posting_legs(distinct)), accounts, rates, start, end)
+    return rated_turnover(account_sums(posting_legs(distinct)), accounts, rates, start, end, gather_days)
 
 
 def account_sums(legs: DataFrame) -> DataFrame:
@@ -151,7 +153,9 @@ def account_sums(legs: DataFrame) -> DataFrame:
     )
 
 
-def rated_turnover(sums: DataFrame, accounts: DataFrame, rates: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+def rated_turnover(
+    sums: DataFrame, accounts: DataFrame, rates: DataFrame, start: DateLike, end: DateLike, gather_days: bool = False
+) -> DataFrame:
     """Sums per day and account with their value in roubles, at the rate of the account's currency that day."""
     with_ccy = attach_valid_version(
         sums,
@@ -164,6 +168,9 @@ def rated_turnover(sums: DataFrame, accounts: DataFrame, rates: DataFrame, start
         ["currency_rk"],
         facts_unique=True,
     )
+    if gather_days:
+        # Before the conversion, which adds two amounts to each row that moves.
+        with_ccy = with_ccy.hint("rebalance", "on_date")
     # Daily rates hold one row per currency and day of the period; currencies
     # are bounded by the three-digit ISO codes, so the table is broadcast.
     rated = with_ccy.join(F.broadcast(daily_rates(rates, start, end)), ["currency_rk", "on_date"], "left")
@@ -184,6 +191,7 @@ def daily_balances(
     start: DateLike,
     end: DateLike,
     include_seed: bool = True,
+    gather_days: bool = False,
 ) -> DataFrame:
     """Closing balances per active account and day of ``[start, end]``.
 
@@ -195,105 +203,92 @@ def daily_balances(
     row is still written. The rouble column follows the same rule on rouble
     amounts and is never revalued.
 
-    The day-by-day recurrence is evaluated set-wise: a run of consecutive
-    active days is a segment, and the balance is a running sum within the
-    segment. A segment restarts after an inactive day or a null balance.
-    The result includes the seed rows when ``include_seed``.
+    The day-by-day recurrence is evaluated over changes, not days: an account's
+    state (side or inactive) changes where a version starts or ends, and its
+    balance where there is turnover. Balances are running sums over these few
+    rows, restarted after inactive days and null balances, and only the
+    result is spread over the days on which it holds.
+    The result includes the seed rows when ``include_seed``. With
+    ``gather_days`` the rows of a week come from few tasks, ready to be stored
+    by day; the spans of equal balances are moved for it, not their days.
     """
     s, e = as_date(start), as_date(end)
     seed_date = s - dt.timedelta(days=1)
     zero = F.lit(0).cast(MONEY)
 
-    versions = valid_during(accounts, s, e, "data_actual_date", "data_actual_end_date").select(
-        "account_rk", "data_actual_date", "data_actual_end_date", "char_type"
-    )
+    opening = seed.groupBy("account_rk").agg(money_sum("balance_out").alias("_open"), money_sum("balance_out_rub").alias("_open_rub"))
     first = F.greatest(F.col("data_actual_date"), lit_date(s))
-    last = F.least(end_of("data_actual_end_date", False), lit_date(e))
-    # A version whose end precedes its start is never valid; sequence() would count down.
-    version_days = (
-        versions.filter(first <= last)
-        .repartition("account_rk")
+    last = F.least(F.col("data_actual_end_date"), lit_date(e))
+    held = (
+        valid_during(accounts, s, e, "data_actual_date", "data_actual_end_date")
+        # A version whose end precedes its start is never valid.
+        .filter(first <= last)
+        .groupBy("account_rk")
+        .agg(F.collect_list(F.struct(F.col("data_actual_date").alias("since"), side_code("char_type").alias("side"), first.alias("first"), last.alias("last"))).alias("_versions"))
+    )
+    # The first day always counts as a change, so that an opening balance ends there if the account is inactive.
+    days = F.array_distinct(F.concat(F.array(lit_date(s)), F.col("_versions.first"), F.transform("_versions.last", lambda d: F.date_add(d, 1))))
+    on_day = F.filter("_versions", lambda v: F.col("on_date").between(v["first"], v["last"]))
+    is_first = F.col("on_date") == lit_date(s)
+    states = (
+        held.join(opening, "account_rk", "left")
+        .select("account_rk", "_versions", "_open", "_open_rub", F.explode(days).alias("on_date"))
+        .filter(F.col("on_date") <= lit_date(e))
         .select(
             "account_rk",
-            F.explode(F.sequence(first, last)).alias("on_date"),
-            F.col("data_actual_date").alias("_vstart"),
-            side_code("char_type").alias("_side"),
-            F.lit(0).alias("_is_seed"),
-            zero.alias("_mv"),
-            zero.alias("_mv_rub"),
+            "on_date",
+            F.coalesce(F.array_max(on_day)["side"], F.lit(INACTIVE)).alias("_state"),
+            F.when(is_first, F.col("_open")).alias("_mv"),
+            F.when(is_first & F.col("_open").isNotNull(), F.col("_open_rub")).alias("_mv_rub"),
         )
     )
-    turn = turnover.filter(F.col("on_date").between(lit_date(s), lit_date(e))).select(
+    moves = turnover.filter(F.col("on_date").between(lit_date(s), lit_date(e))).select(
         "account_rk",
         "on_date",
-        F.lit(None).cast("date").alias("_vstart"),
-        F.lit(None).cast("int").alias("_side"),
-        F.lit(0).alias("_is_seed"),
-        (F.coalesce("debet_amount", zero) - F.coalesce("credit_amount", zero)).alias("_mv"),
-        (F.coalesce("debet_amount_rub", zero) - F.coalesce("credit_amount_rub", zero)).alias("_mv_rub"),
+        F.lit(None).cast("int").alias("_state"),
+        (F.coalesce("debet_amount", zero) - F.coalesce("credit_amount", zero)).cast(MONEY).alias("_mv"),
+        (F.coalesce("debet_amount_rub", zero) - F.coalesce("credit_amount_rub", zero)).cast(MONEY).alias("_mv_rub"),
     )
-    seed_rows = seed.select(
-        "account_rk",
-        lit_date(seed_date).alias("on_date"),
-        F.lit(None).cast("date").alias("_vstart"),
-        F.lit(None).cast("int").alias("_side"),
-        F.lit(1).alias("_is_seed"),
-        F.col("balance_out").cast(MONEY).alias("_mv"),
-        F.col("balance_out_rub").cast(MONEY).alias("_mv_rub"),
+    # A change of state comes before the turnover of its day. All windows share one sort.
+    by_account = Window.partitionBy("account_rk").orderBy("on_date", F.col("_state").asc_nulls_last())
+    so_far = by_account.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = F.col("_now").isin(SIDE_ASSET, SIDE_LIABILITY)
+    # An opening balance is taken as it is, turnover by the side of its day.
+    minus = F.col("_state").isNull() & (F.col("_now") == SIDE_LIABILITY)
+    signed = lambda c: F.coalesce(F.when(counts, F.when(minus, -F.col(c)).otherwise(F.col(c))), zero).cast(MONEY)
+    summed = (
+        states.unionByName(moves)
+        .repartition("account_rk")
+        .withColumn("_now", F.last("_state", ignorenulls=True).over(so_far))
+        .select("account_rk", "on_date", "_state", "_now", signed("_mv").alias("_c"), signed("_mv_rub").alias("_c_rub"))
+        .withColumns({
+            "_sum": F.sum("_c").over(so_far),
+            "_sum_rub": F.sum("_c_rub").over(so_far),
+            "_restart": counts & ~F.coalesce(F.lag(counts).over(by_account), F.lit(False)),
+            "_until": F.coalesce(F.date_sub(F.lead("on_date").over(by_account), 1), lit_date(e)),
+        })
     )
-    merged = (
-        version_days.unionByName(turn.repartition("account_rk"))
-        .unionByName(seed_rows.repartition("account_rk"))
-        .groupBy("account_rk", "on_date")
-        .agg(
-            # Fixed-width buffers only, so Spark can aggregate by hashing.
-            F.max_by(F.col("_side"), F.col("_vstart")).alias("_side"),
-            F.max(F.col("_vstart")).isNotNull().alias("_active"),
-            F.max("_is_seed").alias("_is_seed"),
-            F.sum("_mv").alias("_mv"),
-            F.sum("_mv_rub").alias("_mv_rub"),
+    before = F.last(F.when(F.col("_restart"), F.struct((F.col("_sum") - F.col("_c")).alias("own"), (F.col("_sum_rub") - F.col("_c_rub")).alias("rub"))), ignorenulls=True)
+    spans = (
+        summed.withColumn("_before", before.over(so_far))
+        .filter((F.col("_now") != INACTIVE) & (F.col("on_date") <= F.col("_until")))
+        .select(
+            "on_date",
+            "_until",
+            "account_rk",
+            F.when(counts, F.col("_sum") - F.col("_before.own")).cast(MONEY).alias("balance_out"),
+            F.when(counts, F.col("_sum_rub") - F.col("_before.rub")).cast(MONEY).alias("balance_out_rub"),
         )
-        .filter(F.col("_active") | (F.col("_is_seed") == 1))
     )
-    # A seed row stands for the stored balance on start - 1; a day row applies the side rule.
-    sign = F.when(F.col("_side") == SIDE_ASSET, F.lit(1)).when(F.col("_side") == SIDE_LIABILITY, F.lit(-1))
-    is_seed = F.col("_is_seed") == 1
-    is_null = F.when(is_seed, F.col("_mv").isNull()).otherwise(sign.isNull())
-    # Movements stay money-typed: multiplying a wide decimal by the sign would
-    # exceed 38 digits and make Spark drop decimal places.
-    mv, mv_rub = F.col("_mv").cast(MONEY), F.col("_mv_rub").cast(MONEY)
-
-    def signed(v: F.Column) -> F.Column:
-        return F.coalesce(F.when(sign == 1, v).when(sign == -1, -v), zero)
-
-    contrib = F.when(is_seed, F.coalesce(mv, zero)).otherwise(signed(mv))
-    contrib_rub = F.when(is_seed, F.coalesce(mv_rub, zero)).otherwise(signed(mv_rub))
-    by_account = Window.partitionBy("account_rk").orderBy("on_date")
-    staged = merged.select(
-        "account_rk",
-        "on_date",
-        is_seed.alias("_seed"),
-        is_null.alias("_null"),
-        contrib.alias("_c"),
-        contrib_rub.alias("_c_rub"),
-    )
-    prev_date = F.lag("on_date").over(by_account)
-    prev_null = F.lag("_null").over(by_account)
-    restart = prev_date.isNull() | (prev_date != F.date_sub(F.col("on_date"), 1)) | prev_null
-    segmented = staged.withColumn("_restart", restart.cast("int")).withColumn(
-        "_seg", F.sum("_restart").over(by_account.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    by_segment = Window.partitionBy("account_rk", "_seg").orderBy("on_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    balances = segmented.select(
-        "on_date",
-        "account_rk",
-        "_seed",
-        F.when(~F.col("_null"), F.sum("_c").over(by_segment)).cast(MONEY).alias("balance_out"),
-        F.when(~F.col("_null"), F.sum("_c_rub").over(by_segment)).cast(MONEY).alias("balance_out_rub"),
-    )
-    computed = balances.filter(~F.col("_seed")).select(*BALANCE_COLUMNS)
+    if gather_days:
+        week = lambda c: F.floor(F.date_diff(F.col(c), lit_date(s)) / 7).cast("int")
+        opens = F.date_add(lit_date(s), F.col("_week") * 7)
+        spans = (
+            spans.select("*", F.explode(F.sequence(week("on_date"), week("_until"))).alias("_week"))
+            .withColumns({"on_date": F.greatest("on_date", opens), "_until": F.least("_until", F.date_add(opens, 6))})
+            .hint("rebalance", "_week")
+        )
+    computed = spans.select(F.explode(F.sequence("on_date", "_until")).alias("on_date"), *BALANCE_COLUMNS[1:])
     if not include_seed:
         return computed
     seed_out = seed.select(
