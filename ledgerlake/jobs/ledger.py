@@ -58,10 +58,10 @@ class MonthEnd:
 
     def turnover(self, lo: DateLike, hi: DateLike, postings: DataFrame | None = None) -> int:
         p = self.feeds.postings if postings is None else postings
-        df = L.daily_turnover(p, self.feeds.accounts, self.feeds.rates, lo, hi)
+        df = L.daily_turnover(p, self.feeds.accounts, self.feeds.rates, lo, hi, gather_days=True)
         return self.log.run(
             "DM.DM_ACCOUNT_TURNOVER_F",
-            lambda: self.warehouse.replace_slices(ACCOUNT_TURNOVER, df, _days(lo, hi)),
+            lambda: self.warehouse.replace_slices(ACCOUNT_TURNOVER, df, _days(lo, hi), gathered=True),
         )
 
     def balances(self, lo: DateLike, hi: DateLike) -> int:
@@ -69,16 +69,17 @@ class MonthEnd:
         seed_day = as_date(lo) - dt.timedelta(days=1)
         stored = self.warehouse.read(ACCOUNT_BALANCE)
         turnover = self.warehouse.read(ACCOUNT_TURNOVER)
-        if as_date(lo) == as_date(hi):
+        several = as_date(lo) < as_date(hi)
+        if not several:
             df = L.next_balances(stored, turnover, self.feeds.accounts, lo)
         else:
             seed = stored.filter(F.col("on_date") == lit_date(seed_day))
-            df = L.daily_balances(seed, turnover, self.feeds.accounts, lo, hi, include_seed=False)
+            df = L.daily_balances(seed, turnover, self.feeds.accounts, lo, hi, include_seed=False, gather_days=True)
         # The plan reads only the slice before ``lo`` and replaces ``lo..hi``;
         # a dynamic partition overwrite of other slices may read it directly.
         return self.log.run(
             "DM.DM_ACCOUNT_BALANCE_F",
-            lambda: self.warehouse.replace_slices(ACCOUNT_BALANCE, df, _days(lo, hi)),
+            lambda: self.warehouse.replace_slices(ACCOUNT_BALANCE, df, _days(lo, hi), gathered=several),
         )
 
     def correct(self, snapshot_date: DateLike) -> int:
