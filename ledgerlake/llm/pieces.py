@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,8 @@ from ledgerlake.sources.tables import SourceTables
 SPACE = "▁"
 #: Words remembered by a task, and the length up to which they are.
 REMEMBERED, LONGEST = 500_000, 40
+#: Order of a pair that forms no piece: after all others.
+NO_PIECE = float("inf")
 
 
 def packed(ids: list[int]) -> bytes:
@@ -25,16 +29,18 @@ def packed(ids: list[int]) -> bytes:
 
 
 class Remembered(dict):
-    """Packed ids of words as ``merged`` finds them; short words are kept, up to a bounded number."""
+    """Packed ids of words as ``merged`` finds them; short words are kept, up to a bounded number, those met lately longest."""
 
     def __init__(self, merged: Callable[[str], bytes]):
         super().__init__()
         self.merged = merged
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        found = self.merged(word)
+        found = self.earlier.get(word) or self.merged(word)
         if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.earlier = dict(self)
                 self.clear()
             self[word] = found
         return found
@@ -43,10 +49,12 @@ class Remembered(dict):
 class PairMerger:
     """Encodes text by merging neighbouring pieces, the best-scored pair first.
 
-    All pairs of neighbours that form a piece wait in an agenda ordered by
-    score, then by place. No piece has a space after another character, so
-    the words of a text can't influence each other and are merged one by one;
-    a vocabulary that has such pieces gets the text as a whole.
+    In a short word the best pair is looked for anew after each merge. In a
+    long one, all pairs of neighbours that form a piece wait in an agenda
+    ordered by score, then by place. Where no piece has a space after another
+    character, or letters beside other signs, the runs of a text can't
+    influence each other and are merged one by one; a vocabulary that has
+    such pieces gets the text as a whole.
     """
 
     def __init__(self, library: SentencePieceProcessor):
@@ -60,9 +68,10 @@ class PairMerger:
         # A byte's piece reads <0x41>.
         self.bytes = {int(library.id_to_piece(i)[3:5], 16): packed([i]) for i in every if library.is_byte(i)}
         self.begin, self.end = packed([library.bos_id()]), packed([library.eos_id()])
-        apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        self.words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if apart else "(?s:.+)").findall
-        self.known = Remembered(self.merged)
+        letters = re.escape("".join(sorted({c for piece in self.ids for c in piece if c.isalpha()})))
+        runs = re.compile(f"{SPACE}*(?:[{letters}]+|[^{SPACE}{letters}]+)|{SPACE}+").findall
+        self.words = runs if all(len(runs(piece)) == 1 for piece in self.ids) else re.compile("(?s:.+)").findall
+        self.known = Remembered(lambda word: self.merged(word) if len(word) <= LONGEST else self.merged_long(word))
 
     def encode(self, text: str) -> bytes:
         """Ids of a text with its begin and end marks, each as four bytes, the lowest first."""
@@ -70,6 +79,21 @@ class PairMerger:
         return b"".join([self.begin, *map(self.known.__getitem__, words), self.end])
 
     def merged(self, word: str) -> bytes:
+        """Ids of a word; time grows with the square of its length."""
+        parts, order = list(word), self.order.get
+        pairs = list(map(order, map(str.__add__, parts, parts[1:]), repeat(NO_PIECE)))
+        while pairs and (best := min(pairs)) != NO_PIECE:
+            left = pairs.index(best)
+            piece = parts[left] = parts[left] + parts.pop(left + 1)
+            del pairs[left]
+            if left < len(pairs):
+                pairs[left] = order(piece + parts[left + 1], NO_PIECE)
+            if left:
+                pairs[left - 1] = order(parts[left - 1] + piece, NO_PIECE)
+        return self.packed_parts(parts)
+
+    def merged_long(self, word: str) -> bytes:
+        """The same ids in time that hardly grows faster than the word."""
         parts, order, end = list(word), self.order, len(word)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         pairs = map(str.__add__, parts, parts[1:])
@@ -89,7 +113,16 @@ class PairMerger:
                     heappush(agenda, (order[pair], left, right, len(pair)))
             if (other := before[left]) >= 0 and (pair := parts[other] + piece) in order:
                 heappush(agenda, (order[pair], other, left, len(pair)))
-        return b"".join([self.ids[part] if part in self.ids else b"".join(self.bytes[b] for b in part.encode()) for part in parts if part])
+        return self.packed_parts(filter(None, parts))
+
+    def packed_parts(self, parts: Iterable[str]) -> bytes:
+        return b"".join([self.ids.get(part) or b"".join(self.bytes[b] for b in part.encode()) for part in parts])
+
+
+@lru_cache(maxsize=1)
+def merger_of(model: bytes) -> PairMerger:
+    """The merger of a vocabulary, kept with the words it remembers for the next task of the same process."""
+    return PairMerger(SentencePieceProcessor(model_proto=model))
 
 
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
@@ -104,14 +137,15 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """
 
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        library = SentencePieceProcessor(model_proto=model)
-        merger = PairMerger(library)
+        merger = merger_of(model)
+        library = merger.library
         for batch in texts:
             rows = []
             for text in batch:
                 ids = merger.encode(text)
-                agreed = ids == packed(library.encode(text, add_bos=True, add_eos=True))
-                rows.append((ids, library.decode(np.frombuffer(ids, "<u4").tolist()), agreed))
+                other = library.encode(text, add_bos=True, add_eos=True)
+                agreed = ids == packed(other)
+                rows.append((ids, library.decode(other if agreed else np.frombuffer(ids, "<u4").tolist()), agreed))
             yield pd.DataFrame(rows, columns=["ids", "decoded", "agreed"])
 
     run = F.pandas_udf(encoded, "ids binary, decoded string, agreed boolean", F.PandasUDFType.SCALAR_ITER)

@@ -159,6 +159,19 @@ def test_pairs_merge_in_the_library_s_order(library):
         assert merger.encode(text) == pieces.packed(library.encode(text, add_bos=True, add_eos=True))
 
 
+def test_words_are_merged_once_whatever_follows_them(library):
+    merger = pieces.PairMerger(library)
+    merger.encode("house, house. house")
+    assert set(merger.known) == {"▁house", ",", "."}
+
+
+def test_short_and_long_words_merge_alike(library):
+    merger, pick = pieces.PairMerger(library), random.Random(3)
+    for _ in range(3000):
+        word = "▁" + "".join(pick.choices("aaaeinrstlé字1._", k=pick.randint(0, 60)))
+        assert merger.merged(word) == merger.merged_long(word)
+
+
 def test_no_texts_have_no_tokens(spark, library):
     none = pieces.encode_texts(spark.createDataFrame([], DOCS), library.serialized_model_proto())
     assert none.count() == 0 and none.columns == DOCS.replace(" long", "").replace(" string", "").split(", ")
